@@ -102,3 +102,54 @@ def make_partial_sums(sets_broadcast):
             )
 
     return partial_sums
+
+
+DISTANCE_SUMS_SCHEMA = "grp string, own long, pkey string, cluster long, s double, wsum long"
+
+
+def block_distance_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each (point block, member chunk) row, every point's weighted sum of
+    Euclidean distances to the chunk's members.
+
+    Input columns: ``grp``; ``p_own`` (list<long>), ``p_key`` (list<string>),
+    ``p_c`` (list<list<double>>) for the block's points; ``cluster``, ``m_c``
+    (list<list<double>>) and ``m_w`` (list<long>) for the chunk. One output row
+    per point: ``grp, own, pkey, cluster, s, wsum``.
+    """
+    for batch in batches:
+        out_grp, out_own, out_key, out_cluster, out_s, out_w = [], [], [], [], [], []
+        cols = {name: batch.column(name) for name in batch.schema.names}
+        for i in range(batch.num_rows):
+            p_c = cols["p_c"][i].values.flatten()
+            m_c = cols["m_c"][i].values.flatten()
+            n_p = len(cols["p_own"][i])
+            n_m = len(cols["m_w"][i])
+            if n_p == 0 or n_m == 0:
+                continue
+            dim = len(p_c) // n_p
+            pts = np.asarray(p_c.to_numpy(zero_copy_only=False), np.float64).reshape(n_p, dim)
+            mem = np.asarray(m_c.to_numpy(zero_copy_only=False), np.float64).reshape(n_m, dim)
+            w = np.asarray(cols["m_w"][i].values.to_numpy(zero_copy_only=False), np.float64)
+            sq = np.zeros((n_p, n_m))
+            for j in range(dim):
+                diff = pts[:, j][:, None] - mem[:, j][None, :]
+                sq += diff * diff
+            sums = np.sqrt(sq) @ w
+            out_grp += [cols["grp"][i].as_py()] * n_p
+            out_own.append(np.asarray(cols["p_own"][i].values.to_numpy(zero_copy_only=False), np.int64))
+            out_key += cols["p_key"][i].values.to_pylist()
+            out_cluster.append(np.full(n_p, cols["cluster"][i].as_py(), np.int64))
+            out_s.append(sums)
+            out_w.append(np.full(n_p, int(w.sum()), np.int64))
+        if out_grp:
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(out_grp, pa.string()),
+                    pa.array(np.concatenate(out_own), pa.int64()),
+                    pa.array(out_key, pa.string()),
+                    pa.array(np.concatenate(out_cluster), pa.int64()),
+                    pa.array(np.concatenate(out_s), pa.float64()),
+                    pa.array(np.concatenate(out_w), pa.int64()),
+                ],
+                names=["grp", "own", "pkey", "cluster", "s", "wsum"],
+            )

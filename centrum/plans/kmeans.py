@@ -321,3 +321,14 @@ def run_for(run_id: str, dataset: str, variant: str, start: list[Centroid],
     if variant == "fixed":
         return Run(run_id, dataset, start, max_iter, threshold, stop_early=False)
     return Run(run_id, dataset, start, max_iter, threshold, stop_early=True)
+
+
+def first_sums(
+    points: DataFrame, runs: Sequence[Run], limit: int = BROADCAST_LIMIT, engine: str = "arrow"
+) -> dict[str, dict[int, tuple[int, int, int]]]:
+    """Per run and start centroid (by ord): sums and count of the points it
+    attracts in the first iteration; centroids attracting none are absent."""
+    states = [_initial(Run(r.run_id, r.dataset, r.start, 1, r.threshold, False), 0.0) for r in runs]
+    if not states:
+        return {}
+    return _iteration_sums(points.sparkSession, points, states, limit, engine)
