@@ -7,9 +7,9 @@ trailing CR is removed, it reads ``x,y`` or ``x,y,rest`` with ``x`` and ``y``
 signed decimal integers in the 32-bit range. Every distinct line is either a
 point or a quarantined line with the first rule it breaks.
 
-All de-duplication groups on ``(file_name, line_no)`` with partial aggregation
-before the shuffle, so a line delivered many times is combined map-side and a
-single large file spreads over all reducers.
+All de-duplication groups on ``(file_name, line_no)`` (plus columns that copies
+share) with partial aggregation before the shuffle, so a line delivered many
+times is combined map-side and a single large file spreads over all reducers.
 """
 
 from __future__ import annotations
@@ -45,17 +45,17 @@ def valid_points(raw: DataFrame, with_times: bool = False) -> DataFrame:
     """One row per distinct valid line: file_name, line_no, dataset, x, y, line.
 
     ``with_times`` adds ``observed_at`` and ``loaded_at`` (the least among copies).
+    Copies agree in every column, so the descriptive columns join the grouping
+    key; the aggregate then keeps fixed-width buffers and runs as a hash
+    aggregate with map-side combining.
     """
     parsed = parse(raw).where(F.col("reason").isNull())
-    aggs = [
-        F.any_value("dataset").alias("dataset"),
-        F.any_value("x").alias("x"),
-        F.any_value("y").alias("y"),
-        F.any_value("text").alias("line"),
-    ]
-    if with_times:
-        aggs += [F.min("observed_at").alias("observed_at"), F.min("loaded_at").alias("loaded_at")]
-    return parsed.groupBy(*LINE_KEY).agg(*aggs)
+    keys = [*LINE_KEY, "dataset", "x", "y", F.col("text").alias("line")]
+    if not with_times:
+        return parsed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).drop("_copies")
+    return parsed.groupBy(*keys).agg(
+        F.min("observed_at").alias("observed_at"), F.min("loaded_at").alias("loaded_at")
+    )
 
 
 def point_coordinates(raw: DataFrame) -> DataFrame:
@@ -63,11 +63,7 @@ def point_coordinates(raw: DataFrame) -> DataFrame:
 
     The original text is not carried through the shuffle."""
     parsed = parse(raw).where(F.col("reason").isNull())
-    return parsed.groupBy(*LINE_KEY).agg(
-        F.any_value("dataset").alias("dataset"),
-        F.any_value("x").alias("x"),
-        F.any_value("y").alias("y"),
-    )
+    return parsed.select(*LINE_KEY, "dataset", "x", "y").distinct()
 
 
 def weighted_points(raw: DataFrame) -> DataFrame:
@@ -87,18 +83,14 @@ def weighted_points(raw: DataFrame) -> DataFrame:
 def invalid_lines(raw: DataFrame) -> DataFrame:
     """The quarantine: one row per distinct invalid line with its reason."""
     parsed = parse(raw).where(F.col("reason").isNotNull())
-    return parsed.groupBy(*LINE_KEY).agg(
-        F.any_value("dataset").alias("dataset"),
-        F.any_value("text").alias("line"),
-        F.any_value("reason").alias("reason"),
-    )
+    return parsed.select(*LINE_KEY, "dataset", F.col("text").alias("line"), "reason").distinct()
 
 
 def repeated_deliveries(raw: DataFrame) -> DataFrame:
     """Lines that arrived in more than one row, with the number of copies."""
     return (
-        raw.groupBy(*LINE_KEY)
-        .agg(F.any_value("dataset").alias("dataset"), F.count(F.lit(1)).alias("copies"))
+        raw.groupBy(*LINE_KEY, "dataset")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
 
@@ -112,9 +104,8 @@ def file_report(raw: DataFrame) -> DataFrame:
     """
     per_line = (
         parse(raw)
-        .groupBy(*LINE_KEY)
+        .groupBy(*LINE_KEY, "dataset")
         .agg(
-            F.any_value("dataset").alias("dataset"),
             F.count(F.lit(1)).alias("copies"),
             F.max(F.col("reason").isNull().cast("int")).alias("valid"),
             F.max(F.col("crlf").cast("int")).alias("crlf"),
@@ -122,8 +113,7 @@ def file_report(raw: DataFrame) -> DataFrame:
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-    return per_line.groupBy("file_name").agg(
-        F.any_value("dataset").alias("dataset"),
+    return per_line.groupBy("file_name", "dataset").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("valid").cast("long").alias("valid_points"),
