@@ -107,49 +107,85 @@ def make_partial_sums(sets_broadcast):
 DISTANCE_SUMS_SCHEMA = "grp string, own long, pkey string, cluster long, s double, wsum long"
 
 
+def _distance_sums(pts: np.ndarray, mem: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Per point, the weighted sum of Euclidean distances to all members.
+
+    Squared differences are added position by position in one buffer, in
+    place, to keep memory traffic to a few passes over the pair matrix."""
+    sq = np.subtract.outer(pts[:, 0], mem[:, 0])
+    sq *= sq
+    for j in range(1, pts.shape[1]):
+        d = np.subtract.outer(pts[:, j], mem[:, j])
+        d *= d
+        sq += d
+    np.sqrt(sq, out=sq)
+    return sq @ w
+
+
+# Point rows held by ``block_distance_sums`` before it emits them.
+FLUSH_POINTS = 200_000
+
+
+def _flush(acc: dict) -> pa.RecordBatch:
+    grp, own, key, cluster, sums, wsum = [], [], [], [], [], []
+    for (g, _, c), (p_own, p_key, s, w) in acc.items():
+        n = len(s)
+        grp += [g] * n
+        own.append(p_own)
+        key.append(p_key)
+        cluster.append(np.full(n, c, np.int64))
+        sums.append(s)
+        wsum.append(np.full(n, w, np.int64))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(grp, pa.string()),
+            pa.concat_arrays(own).cast(pa.int64()),
+            pa.concat_arrays(key).cast(pa.string()),
+            pa.array(np.concatenate(cluster), pa.int64()),
+            pa.array(np.concatenate(sums), pa.float64()),
+            pa.array(np.concatenate(wsum), pa.int64()),
+        ],
+        names=["grp", "own", "pkey", "cluster", "s", "wsum"],
+    )
+
+
 def block_distance_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each (point block, member chunk) row, every point's weighted sum of
-    Euclidean distances to the chunk's members.
-
-    Input columns: ``grp``; ``p_own`` (list<long>), ``p_key`` (list<string>),
-    ``p_c`` (list<list<double>>) for the block's points; ``cluster``, ``m_c``
-    (list<list<double>>) and ``m_w`` (list<long>) for the chunk. One output row
-    per point: ``grp, own, pkey, cluster, s, wsum``.
+    Euclidean distances to the chunk's members, added up over the chunks of the
+    same block and cluster that this task sees.
+
+    Input columns: ``grp``, ``_block``; ``p_own`` (list<long>), ``p_key``
+    (list<string>), ``p_c`` (list<list<double>>) for the block's points;
+    ``cluster``, ``m_c`` (list<list<double>>) and ``m_w`` (list<long>) for the
+    chunk. Output rows ``grp, own, pkey, cluster, s, wsum`` are partial sums per
+    point and cluster; the caller adds up partials from different tasks.
     """
+    acc: dict = {}
+    held = 0
     for batch in batches:
-        out_grp, out_own, out_key, out_cluster, out_s, out_w = [], [], [], [], [], []
         cols = {name: batch.column(name) for name in batch.schema.names}
         for i in range(batch.num_rows):
-            p_c = cols["p_c"][i].values.flatten()
-            m_c = cols["m_c"][i].values.flatten()
             n_p = len(cols["p_own"][i])
             n_m = len(cols["m_w"][i])
             if n_p == 0 or n_m == 0:
                 continue
+            p_c = cols["p_c"][i].values.flatten()
+            m_c = cols["m_c"][i].values.flatten()
             dim = len(p_c) // n_p
             pts = np.asarray(p_c.to_numpy(zero_copy_only=False), np.float64).reshape(n_p, dim)
             mem = np.asarray(m_c.to_numpy(zero_copy_only=False), np.float64).reshape(n_m, dim)
             w = np.asarray(cols["m_w"][i].values.to_numpy(zero_copy_only=False), np.float64)
-            sq = np.zeros((n_p, n_m))
-            for j in range(dim):
-                diff = pts[:, j][:, None] - mem[:, j][None, :]
-                sq += diff * diff
-            sums = np.sqrt(sq) @ w
-            out_grp += [cols["grp"][i].as_py()] * n_p
-            out_own.append(np.asarray(cols["p_own"][i].values.to_numpy(zero_copy_only=False), np.int64))
-            out_key += cols["p_key"][i].values.to_pylist()
-            out_cluster.append(np.full(n_p, cols["cluster"][i].as_py(), np.int64))
-            out_s.append(sums)
-            out_w.append(np.full(n_p, int(w.sum()), np.int64))
-        if out_grp:
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(out_grp, pa.string()),
-                    pa.array(np.concatenate(out_own), pa.int64()),
-                    pa.array(out_key, pa.string()),
-                    pa.array(np.concatenate(out_cluster), pa.int64()),
-                    pa.array(np.concatenate(out_s), pa.float64()),
-                    pa.array(np.concatenate(out_w), pa.int64()),
-                ],
-                names=["grp", "own", "pkey", "cluster", "s", "wsum"],
-            )
+            sums = _distance_sums(pts, mem, w)
+            key = (cols["grp"][i].as_py(), cols["_block"][i].as_py(), cols["cluster"][i].as_py())
+            entry = acc.get(key)
+            if entry is None:
+                acc[key] = [cols["p_own"][i].values, cols["p_key"][i].values, sums, int(w.sum())]
+                held += n_p
+            else:
+                entry[2] = entry[2] + sums
+                entry[3] += int(w.sum())
+            if held >= FLUSH_POINTS:
+                yield _flush(acc)
+                acc, held = {}, 0
+    if acc:
+        yield _flush(acc)
