@@ -189,10 +189,14 @@ VALIDATE_CLUSTER_LISTS_SQL = "WITH " + _CLUSTER_MEMBERS + """
 SELECT list_file, line_no, CAST(pos AS INTEGER) AS pos, member FROM checked WHERE NOT ok
 """
 
-SILHOUETTE_LISTS_SQL = "WITH " + _CLUSTER_MEMBERS + """,
+# Mean distance from every member to every cluster of its file (own point
+# included), then the inclusive silhouette: a is the own-cluster mean, b the
+# least other-cluster mean that differs from a, and 1 when there is none.
+_MEMBER_MEANS = _CLUSTER_MEMBERS + """,
 means AS (
-  SELECT p.list_file, p.cluster_id, p.pos, q.cluster_id AS d,
-         avg(sqrt(CAST((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y) AS DOUBLE))) AS m
+  SELECT p.list_file, p.cluster_id, p.pos, q.cluster_id AS d, count(*) AS members,
+         avg(sqrt(CAST((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y) AS DOUBLE))) AS m,
+         sum(sqrt(CAST((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y) AS DOUBLE))) AS s
   FROM valid_members p JOIN valid_members q USING (list_file)
   GROUP BY p.list_file, p.cluster_id, p.pos, q.cluster_id
 ),
@@ -201,16 +205,78 @@ ab AS (
          max(CASE WHEN d = cluster_id THEN m END) AS a
   FROM means GROUP BY list_file, cluster_id, pos
 ),
-b AS (
-  SELECT ab.list_file, ab.cluster_id, ab.pos, ab.a, min(m.m) AS b
-  FROM ab LEFT JOIN means m
+candidates AS (
+  SELECT ab.list_file, ab.cluster_id, ab.pos, m.d, m.m
+  FROM ab JOIN means m
     ON m.list_file = ab.list_file AND m.cluster_id = ab.cluster_id AND m.pos = ab.pos
    AND m.d <> ab.cluster_id AND m.m <> ab.a
-  GROUP BY ab.list_file, ab.cluster_id, ab.pos, ab.a
+),
+best AS (
+  SELECT list_file, cluster_id, pos, min(m) AS b FROM candidates GROUP BY list_file, cluster_id, pos
+),
+nearest AS (
+  SELECT c.list_file, c.cluster_id, c.pos, min(c.d) AS nearest_cluster_id
+  FROM candidates c JOIN best USING (list_file, cluster_id, pos)
+  WHERE c.m = best.b
+  GROUP BY c.list_file, c.cluster_id, c.pos
+),
+inclusive AS (
+  SELECT ab.list_file, ab.cluster_id, ab.pos, v.x, v.y, ab.a, best.b,
+         CASE WHEN best.b IS NULL THEN 1.0 ELSE (best.b - ab.a) / greatest(ab.a, best.b) END AS score
+  FROM ab LEFT JOIN best USING (list_file, cluster_id, pos)
+  JOIN valid_members v USING (list_file, cluster_id, pos)
+),
+classic_parts AS (
+  SELECT list_file, cluster_id, pos,
+         max(CASE WHEN d = cluster_id THEN members END) AS n_own,
+         max(CASE WHEN d = cluster_id THEN s END) AS s_own,
+         min(CASE WHEN d <> cluster_id THEN m END) AS b
+  FROM means GROUP BY list_file, cluster_id, pos
+),
+classic AS (
+  SELECT list_file, cluster_id, pos, b,
+         CASE WHEN n_own > 1 THEN s_own / (n_own - 1) END AS a, n_own
+  FROM classic_parts
+),
+classic_scores AS (
+  SELECT list_file, cluster_id, pos, a, b,
+         CASE WHEN n_own = 1 THEN 0.0
+              WHEN b IS NULL THEN NULL
+              WHEN a = 0 AND b = 0 THEN 0.0
+              ELSE (b - a) / greatest(a, b) END AS score
+  FROM classic
 )
-SELECT b.list_file, b.cluster_id, b.pos, v.x, v.y, b.a, b.b,
-       CASE WHEN b.b IS NULL THEN 1.0 ELSE (b.b - b.a) / greatest(b.a, b.b) END AS score
-FROM b JOIN valid_members v USING (list_file, cluster_id, pos)
+"""
+
+SILHOUETTE_LISTS_SQL = "WITH " + _MEMBER_MEANS + """
+SELECT list_file, cluster_id, pos, x, y, a, b, score FROM inclusive
+"""
+
+CLUSTER_MEAN_DISTANCES_SQL = "WITH " + _MEMBER_MEANS + """
+SELECT list_file, cluster_id, pos, d AS other_cluster_id, members, m AS mean_distance FROM means
+"""
+
+COHESION_SEPARATION_SQL = "WITH " + _MEMBER_MEANS + """
+SELECT ab.list_file, ab.cluster_id, ab.pos, ab.a, best.b, nearest.nearest_cluster_id
+FROM ab LEFT JOIN best USING (list_file, cluster_id, pos)
+LEFT JOIN nearest USING (list_file, cluster_id, pos)
+"""
+
+SILHOUETTE_CLASSIC_SQL = "WITH " + _MEMBER_MEANS + """
+SELECT list_file, cluster_id, pos, a, b, score FROM classic_scores
+"""
+
+SILHOUETTE_CLUSTER_SUMMARY_SQL = "WITH " + _MEMBER_MEANS + """
+SELECT list_file, cluster_id, count(*) AS members, avg(score) AS mean_score, min(score) AS min_score,
+       count(*) FILTER (WHERE score < 0) AS negative
+FROM inclusive GROUP BY list_file, cluster_id
+"""
+
+SILHOUETTE_FILE_SUMMARY_SQL = "WITH " + _MEMBER_MEANS + """
+SELECT i.list_file, count(*) AS members, count(DISTINCT i.cluster_id) AS clusters,
+       avg(i.score) AS mean_inclusive, avg(c.score) AS mean_classic
+FROM inclusive i JOIN classic_scores c USING (list_file, cluster_id, pos)
+GROUP BY i.list_file
 """
 
 READ_VECTOR_POINTS_SQL = """
@@ -331,6 +397,107 @@ FROM drift d JOIN run_configs r USING (run_id)
 GROUP BY d.run_id, d.iteration
 """
 
+# Vector centroid files: id,v1..v14 lines, a file valid when it has a line,
+# every line has that form and no id repeats.
+_VECTOR_INPUTS = r"""
+vectors AS (""" + READ_VECTOR_POINTS_SQL + r"""),
+vc_pieces AS (
+  SELECT centroid_set,
+         list_transform(string_split(content, chr(10)), lambda s: regexp_replace(s, '\r\z', '')) AS p
+  FROM vector_centroid_files
+),
+vc_files AS (
+  SELECT centroid_set, CASE WHEN p[len(p)] = '' THEN p[1:len(p) - 1] ELSE p END AS lines FROM vc_pieces
+),
+vc_lines AS (
+  SELECT centroid_set, generate_subscripts(lines, 1) - 1 AS ord, unnest(lines) AS s FROM vc_files
+),
+vc_checked AS (
+  SELECT centroid_set, ord,
+         regexp_full_match(s, '[+-]?[0-9]+(,[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?){14}')
+           AND try_cast(split_part(s, ',', 1) AS INTEGER) IS NOT NULL AS ok,
+         try_cast(split_part(s, ',', 1) AS INTEGER) AS cluster_id,
+         list_transform(string_split(s, ',')[2:], lambda v: try_cast(v AS DOUBLE)) AS centroid
+  FROM vc_lines
+),
+vc_valid AS (
+  SELECT centroid_set FROM vc_checked GROUP BY centroid_set
+  HAVING bool_and(ok) AND count(*) = count(DISTINCT cluster_id)
+),
+vcentroids AS (
+  SELECT centroid_set, cluster_id, CAST(ord AS INTEGER) AS ord, centroid
+  FROM vc_checked JOIN vc_valid USING (centroid_set)
+),
+vdist AS (
+  SELECT c.centroid_set, v.vec_id, v.source, c.cluster_id,
+         sqrt(list_sum(list_transform(range(1, 15), lambda i: (v.features[i] - c.centroid[i]) * (v.features[i] - c.centroid[i])))) AS distance
+  FROM vectors v, vcentroids c
+),
+vassigned AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY centroid_set, vec_id ORDER BY distance, cluster_id) AS rn FROM vdist
+  ) WHERE rn = 1
+),
+vpositions AS (
+  SELECT a.centroid_set, a.source, a.cluster_id, generate_subscripts(v.features, 1) AS i, unnest(v.features) AS f
+  FROM vassigned a JOIN vectors v USING (vec_id)
+)
+"""
+
+READ_VECTOR_CENTROIDS_SQL = "WITH " + _VECTOR_INPUTS + """
+SELECT centroid_set, cluster_id, ord, centroid FROM vcentroids
+"""
+
+VECTOR_DISTANCES_SQL = "WITH " + _VECTOR_INPUTS + """
+SELECT centroid_set, vec_id, cluster_id, distance FROM vdist
+"""
+
+ASSIGN_VECTORS_SQL = "WITH " + _VECTOR_INPUTS + """
+SELECT centroid_set, vec_id, cluster_id, distance FROM vassigned
+"""
+
+VECTOR_CLUSTER_MEANS_SQL = "WITH " + _VECTOR_INPUTS + """,
+per_position AS (
+  SELECT centroid_set, cluster_id, i, count(*) AS n, avg(f) AS m FROM vpositions GROUP BY ALL
+)
+SELECT centroid_set, cluster_id, any_value(n) AS n, list(m ORDER BY i) AS centroid
+FROM per_position GROUP BY centroid_set, cluster_id
+"""
+
+VECTOR_CLUSTER_STATS_SQL = "WITH " + _VECTOR_INPUTS + """,
+per_position AS (
+  SELECT centroid_set, source, cluster_id, i, count(*) AS n, sum(f) AS total FROM vpositions GROUP BY ALL
+)
+SELECT centroid_set, source, cluster_id, any_value(n) AS n, list(total ORDER BY i) AS sums
+FROM per_position GROUP BY centroid_set, source, cluster_id
+"""
+
+# Start centroids of every run with a valid start file that no point picks as
+# its nearest (ties to the first line); 'repeat' when an earlier line of the
+# file has the same coordinates.
+EMPTY_CLUSTERS_SQL = "WITH " + _PARSED_POINT_LINES + "," + _CENTROID_FILE_LINES + """,
+start AS (
+  SELECT r.run_id, r.dataset, c.ord, c.cx, c.cy
+  FROM run_configs r JOIN centroids c ON c.centroid_set = r.start_set
+),
+pairs AS (
+  SELECT s.run_id, p.file_name, p.line_no, s.ord,
+         CAST(p.x - s.cx AS HUGEINT) * (p.x - s.cx) + CAST(p.y - s.cy AS HUGEINT) * (p.y - s.cy) AS d2
+  FROM points p JOIN start s USING (dataset)
+),
+hit AS (
+  SELECT DISTINCT run_id, ord FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, file_name, line_no ORDER BY d2, ord) AS rn FROM pairs
+  ) WHERE rn = 1
+)
+SELECT s.run_id, s.ord, s.cx, s.cy,
+       CASE WHEN EXISTS (
+         SELECT 1 FROM start e WHERE e.run_id = s.run_id AND e.ord < s.ord AND e.cx = s.cx AND e.cy = s.cy
+       ) THEN 'repeat' ELSE 'no_points' END AS reason
+FROM start s
+WHERE NOT EXISTS (SELECT 1 FROM hit h WHERE h.run_id = s.run_id AND h.ord = s.ord)
+"""
+
 ORACLES = {
     "read_point_lines": READ_POINT_LINES_SQL,
     "validate_point_lines": VALIDATE_POINT_LINES_SQL,
@@ -353,4 +520,15 @@ ORACLES = {
     "kmeans_step": KMEANS_STEP_SQL,
     "centroid_drift": CENTROID_DRIFT_SQL,
     "has_converged": HAS_CONVERGED_SQL,
+    "cluster_mean_distances": CLUSTER_MEAN_DISTANCES_SQL,
+    "cohesion_separation": COHESION_SEPARATION_SQL,
+    "silhouette_classic": SILHOUETTE_CLASSIC_SQL,
+    "silhouette_cluster_summary": SILHOUETTE_CLUSTER_SUMMARY_SQL,
+    "silhouette_file_summary": SILHOUETTE_FILE_SUMMARY_SQL,
+    "read_vector_centroids": READ_VECTOR_CENTROIDS_SQL,
+    "vector_distances": VECTOR_DISTANCES_SQL,
+    "assign_vectors": ASSIGN_VECTORS_SQL,
+    "vector_cluster_means": VECTOR_CLUSTER_MEANS_SQL,
+    "vector_cluster_stats": VECTOR_CLUSTER_STATS_SQL,
+    "empty_clusters": EMPTY_CLUSTERS_SQL,
 }
