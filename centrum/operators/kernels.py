@@ -189,3 +189,73 @@ def block_distance_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 acc, held = {}, 0
     if acc:
         yield _flush(acc)
+
+
+VECTOR_SUMS_SCHEMA = "centroid_set string, cluster_id int, n long, sums array<double>"
+
+
+def nearest_vectors(feats: np.ndarray, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centroid row and squared distance for every vector.
+
+    Squared differences are added position by position, in order, exactly as
+    the Spark expression ``aggregate(zip_with(...))`` adds them, so distances
+    and ties agree bit for bit; ``argmin`` keeps the first (lowest) row."""
+    d2 = np.zeros((feats.shape[0], cents.shape[0]))
+    for j in range(feats.shape[1]):
+        d = np.subtract.outer(feats[:, j], cents[:, j])
+        d *= d
+        d2 += d
+    best = np.argmin(d2, axis=1)
+    return best, d2[np.arange(feats.shape[0]), best]
+
+
+def make_vector_partial_sums(sets_broadcast):
+    """Build the ``mapInArrow`` function of one vector k-means iteration.
+
+    ``sets_broadcast.value`` is a list of ``(centroid_set, ids int array,
+    centroids float64 (k, dim))`` with ids ascending. Input batches carry
+    ``features`` (list<double> of one length); the function emits one partial
+    ``(centroid_set, cluster_id, n, sums)`` per set and centroid this task hit.
+    """
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = sets_broadcast.value
+        counts: dict[str, np.ndarray] = {}
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            flat = batch.column("features").flatten().to_numpy(zero_copy_only=False)
+            feats = np.asarray(flat, np.float64).reshape(batch.num_rows, -1)
+            for name, ids, cents in sets:
+                k = len(ids)
+                if k == 0:
+                    continue
+                pos, _ = nearest_vectors(feats, cents)
+                if name not in counts:
+                    counts[name] = np.zeros(k, np.int64)
+                    totals[name] = np.zeros((k, feats.shape[1]))
+                counts[name] += np.bincount(pos, minlength=k)
+                for j in range(feats.shape[1]):
+                    totals[name][:, j] += np.bincount(pos, weights=feats[:, j], minlength=k)
+        names, cluster_ids, ns, sums = [], [], [], []
+        for name, ids, _ in sets:
+            if name not in counts:
+                continue
+            for i in np.nonzero(counts[name])[0]:
+                names.append(name)
+                cluster_ids.append(int(ids[i]))
+                ns.append(int(counts[name][i]))
+                sums.append(totals[name][i].tolist())
+        if names:
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(names, pa.string()),
+                    pa.array(cluster_ids, pa.int32()),
+                    pa.array(ns, pa.int64()),
+                    pa.array(sums, pa.list_(pa.float64())),
+                ],
+                names=["centroid_set", "cluster_id", "n", "sums"],
+            )
+
+    return partial_sums

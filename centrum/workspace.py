@@ -61,10 +61,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     instead of recomputing the whole plan; the cache keeps iterative jobs fast.
     A result with fewer partitions than task slots (small inputs, coalesced by
     adaptive execution) is spread over all slots first.
+
+    Writing a reliable checkpoint runs the plan a second time unless its rows
+    are cached, so the plan is computed once into the cache, the checkpoint is
+    written from there, and that first cache is then released.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     slots = max(1, spark.sparkContext.defaultParallelism)
     if df.rdd.getNumPartitions() < slots:
         df = df.repartition(slots)
-    return df.checkpoint(eager=True).persist()
+    df.persist()
+    # A new Dataset over the same plan, so that its physical plan reads the cache.
+    cut = df.toDF(*df.columns).checkpoint(eager=True).persist()
+    df.unpersist(blocking=False)
+    return cut

@@ -150,3 +150,36 @@ def test_vector_silhouette_matches_numpy(spark, small):
             cand = [v for d, v in m.items() if d != c and v != a]
             want = 1.0 if not cand else (min(cand) - a) / max(a, min(cand))
             assert math.isclose(scores[(name, vid)], want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def _vector_fits(spark, vecs, sets):
+    return {engine: vectors.fit(spark, vecs, sets, engine=engine) for engine in ("arrow", "jvm")}
+
+
+def test_vector_engines_agree_on_table(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    vecs = vectors.vector_src.valid_vectors(spark.read.parquet(f"{folder}/vector_points.parquet"))
+    sets = vectors._collect_sets(
+        vectors.vector_src.read_vector_centroids(spark.read.parquet(f"{folder}/vector_centroid_files.parquet"))
+    )
+    fits = _vector_fits(spark, vecs, sets)
+    for name in sets:
+        a, j = fits["arrow"][name], fits["jvm"][name]
+        assert a[:2] == j[:2]
+        assert [(cid, n) for cid, n, _ in a[2]] == [(cid, n) for cid, n, _ in j[2]]
+        for (_, _, ca), (_, _, cj) in zip(a[2], j[2]):
+            assert np.allclose(ca, cj, rtol=0, atol=1e-9)
+
+
+def test_vector_kernel_ties_go_to_lowest_id(spark):
+    # Two equal centroids under ids 7 and 3, and a third far away; 14 dimensions.
+    zero, one, far = [0.0] * 14, [1.0] * 14, [100.0] * 14
+    vecs = spark.createDataFrame(
+        [(1, "a", zero), (2, "a", one), (3, "b", far), (4, "b", [99.0] * 14)],
+        "vec_id long, source string, features array<double>",
+    )
+    sets = {"s": sorted([(7, [0.5] * 14), (3, [0.5] * 14), (9, far)])}
+    fits = _vector_fits(spark, vecs, sets)
+    for engine, fitted in fits.items():
+        first = [(it, cid, n) for it, cid, n, _, _ in fitted["s"][3] if it == 1]
+        assert first == [(1, 3, 2), (1, 9, 2)], engine
