@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import exact, packing, simhash, warc
+from centrum.llm import exact, packing, quality, simhash, toxicity, warc
+from centrum.llm.labels import fold
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -54,3 +55,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", F.when(read, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(read, warc.base32_sha1(F.col("payload"))).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    return _judged(toxicity.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels")), 0.5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good text."""
+    return _judged(quality.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels")), 0.3)
