@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import exact, packing, quality, simhash, toxicity, warc
+from centrum.llm import exact, packing, passages, quality, repeats, simhash, toxicity, warc
 from centrum.llm.labels import fold
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -69,3 +69,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good text."""
     return _judged(quality.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels")), 0.3)
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur twice in the corpus."""
+    found = repeats.repeated_strings(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 13-word windows that an earlier document has."""
+    found = passages.repeated_windows(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
