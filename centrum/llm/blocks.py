@@ -26,8 +26,8 @@ from centrum import workspace
 from centrum.llm.common import stored, whole_text
 
 BLOCK_BYTES = 1 << 20
-# Text per bucket of the table and per range of keys.
-PART_BYTES = 16 << 20
+# Text per range of keys, and so per group that answers requests.
+PART_BYTES = 8 << 20
 REQUEST_DDL = "part int, block long, keys binary, extra binary, data binary"
 ANSWER_DDL = "part int, block long, flags binary"
 
@@ -58,7 +58,7 @@ class Keys:
 
 
 def write_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
-    """The bucketed table of blocks, and the number of its buckets and of key ranges."""
+    """The bucketed table of blocks, and a number of key ranges that fits its size."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), whole_text(text).cast("binary").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-total // PART_BYTES))
@@ -88,7 +88,9 @@ def write_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, in
     folder = workspace.fresh(docs.sparkSession, "blocks")
     name = posixpath.basename(folder).replace("-", "_")
     blocks = rows.mapInArrow(run, "block long, ids array<long>, sizes array<long>, data binary")
-    blocks.write.option("path", folder).option("compression", "zstd").bucketBy(parts, "block").saveAsTable(name)
+    # Spark shuffles a bucketed side all the same if it has fewer buckets than a shuffle has partitions.
+    buckets = max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks.write.option("path", folder).option("compression", "zstd").bucketBy(buckets, "block").saveAsTable(name)
     return docs.sparkSession.table(name), parts
 
 
@@ -139,7 +141,9 @@ def search(
     table, parts = write_blocks(docs, doc_id, text)
 
     def round_of(asked: DataFrame, ask: Callable, judge: Callable, name: str) -> DataFrame:
-        answers = asked.mapInArrow(_ask(parts, ask), REQUEST_DDL).groupBy("part").applyInArrow(_answer(judge), ANSWER_DDL)
+        # A fixed number of partitions: few bytes can be much work, so small ones aren't merged.
+        requests = asked.mapInArrow(_ask(parts, ask), REQUEST_DDL).repartition(parts, "part")
+        answers = requests.groupBy("part").applyInArrow(_answer(judge), ANSWER_DDL)
         return stored(answers, "answers").groupBy("block").agg(F.collect_list(F.struct("part", "flags")).alias(name))
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -112,7 +112,9 @@ def repeated_strings(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
         times = np.bincount(kind, 1 + twice[order])
         kinds = np.bincount(group[new])
         flags = np.empty(len(order), np.uint8)
-        flags[order] = np.where(times[kind] > 1, REPEATED, 0) | np.where(kinds[group] > 1, CONTESTED, 0)
+        # Of a phrase that is repeated as a whole, one sample is enough for the others to meet.
+        sample = new | (times[kind] == 1)
+        flags[order] = np.where(times[kind] > 1, REPEATED, 0) | np.where((kinds[group] > 1) & sample, CONTESTED, 0)
         return np.split(flags, np.cumsum([len(k) for k in keys])[:-1])
 
     def contested(phrases: Phrases, flags: np.ndarray) -> np.ndarray:
