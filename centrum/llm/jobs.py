@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import exact, packing, passages, quality, repeats, simhash, toxicity, warc
+from centrum.llm import decontamination, exact, packing, passages, quality, repeats, simhash, toxicity, warc
 from centrum.llm.labels import fold
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -82,3 +82,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 13-word windows that an earlier document has."""
     found = passages.repeated_windows(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -33,10 +33,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of a block: a hash of each, its document, and where documents begin."""
+    """The words of a block: a hash of each, its document, and where documents begin.
 
-    def __init__(self, block: Block):
-        white = WHITE[block.codes]
+    ``between`` tells for each byte whether it separates words."""
+
+    def __init__(self, block: Block, between: np.ndarray = WHITE):
+        white = between[block.codes]
         begin, end = ~white, ~white
         begin[1:] &= white[:-1]
         end[:-1] &= white[1:]
