@@ -49,7 +49,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Words]]:
     for batch in batches:
         for key, value in zip(batch.column(0), batch.column(1)):
             ids.append(key.as_py())
-            texts.append(value.as_py().encode("utf-8", "surrogatepass").lower())
+            texts.append(value.as_py().lower().encode("utf-8", "surrogatepass"))
             size += len(texts[-1])
             if size >= BLOCK_BYTES:
                 yield block()
@@ -63,7 +63,7 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each word bucket over all ``texts`` (id, text)."""
+    """The weight of each word bucket: its squared inverse document frequency over all ``texts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for _, words in _blocks(batches):
@@ -81,7 +81,8 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     found = np.zeros((1 << BUCKET_BITS) // CHUNK * CHUNK, np.int64)
     for row in counts.collect():
         found[row["chunk"] * CHUNK:(row["chunk"] + 1) * CHUNK] = np.frombuffer(row["counts"], np.int64)
-    return np.log((2 + texts.count()) / (1 + found)).astype(np.float32)
+    # Squared, so that the many words of middling frequency don't outweigh the rare ones.
+    return np.log((2 + texts.count()) / (1 + found)).astype(np.float32) ** 2
 
 
 @dataclass
@@ -100,8 +101,8 @@ def read_passages(items: list[tuple[int | None, str]]) -> list[Passage]:
     found = []
     for item_id, text in items:
         hashes = lambda t: Words(Block([None], np.array([0, len(t)]), t), BETWEEN).hashes
-        words = hashes(text.encode("utf-8", "surrogatepass").lower())
-        answer = len(hashes(re.split(r"(?<=[.!?])\s+", text.strip())[-1].encode("utf-8", "surrogatepass").lower()))
+        words = hashes(text.lower().encode("utf-8", "surrogatepass"))
+        answer = len(hashes(re.split(r"(?<=[.!?])\s+", text.strip())[-1].lower().encode("utf-8", "surrogatepass")))
         for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS) or 1):
             if len(part) >= LEAST_WORDS:
                 found.append(Passage(item_id, part, min(len(part), answer)))
@@ -221,10 +222,11 @@ def _search(texts: DataFrame, passages: list[Passage], space: LatentSpace, weigh
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for a in range(0, len(begin), 1000):
                 part = slice(a, a + 1000)
-                grid = begin[part, None] + np.arange(WINDOW)
-                terms = np.where(grid < end[part, None], term[np.minimum(grid, len(term) - 1)], -1)
-                rows, columns = np.nonzero(terms >= 0)
-                latent = np.add.reduceat(space.projection[terms[rows, columns]], np.searchsorted(rows, np.arange(len(terms))), axis=0)
+                latent = np.zeros((len(begin[part]), space.projection.shape[1]), np.float32)
+                for k in range(WINDOW):
+                    words_at = np.where(begin[part] + k < end[part], term[np.minimum(begin[part] + k, len(term) - 1)], -1)
+                    hit = np.flatnonzero(words_at >= 0)
+                    latent[hit] += space.projection[words_at[hit]]
                 close = latent @ space.passages.T / norm[part, None]
                 for w, p in zip(*(i.tolist() for i in np.nonzero(close >= cosine))):
                     _verify(words, int(begin[a + w]), int(end[a + w]), p, passages[p], float(close[w, p]), verbatim, paraphrase, best)
@@ -241,6 +243,9 @@ def _verify(words: Words, begin: int, end: int, number: int, passage: Passage, c
     if best.get((doc, number), (0, 0))[1] == 1:
         return
     region = words.hashes[max(int(words.first[doc]), begin - size):min(int(words.first[doc + 1]), end + size)].tolist()
+    there = set(region)
+    if sum(word in there for word in passage.words.tolist()) < paraphrase * size:
+        return
     common = common_words(passage.words, region) / size
     if common < verbatim:
         answer = passage.words[size - passage.answer:]
