@@ -73,8 +73,10 @@ def links(marks: DataFrame, max_bits: int) -> DataFrame:
     distance are connected by links. ``max_bits`` is 0, 1 or 2."""
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
+    # Each fingerprint becomes 65 rows: spread the few megabytes that they are read from.
+    slots = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     table = (
-        marks.select("fingerprint", F.explode(_flips()).alias("flip"))
+        marks.select("fingerprint").repartition(slots).select("fingerprint", F.explode(_flips()).alias("flip"))
         .select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("key"), "flip")
         # The flips of a key's fingerprints are distinct bits: one number holds them all.
         .groupBy("key").agg(F.bit_or("flip").alias("flips"), F.max(F.col("flip") == 0).alias("itself"))
