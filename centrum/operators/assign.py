@@ -90,14 +90,17 @@ def label(
         chosen = F.broadcast(part_sets.where(wanted))
         joined = points.join(chosen, list(key))
         pieces.append(with_nearest(joined))
-    labelled = pieces[0]
+    # Without any centroid set, the join below has no rows but the right columns.
+    labelled = pieces[0] if pieces else with_nearest(points.join(sets, list(key)).withColumn("_part", F.lit(0)))
     for more in pieces[1:]:
         labelled = labelled.unionByName(more)
     labelled = labelled.drop("centroids", "_part")
     if split:
         others = [c for c in points.columns if c not in point_key]
-        labelled = labelled.groupBy(*point_key, *set_cols).agg(
-            *[F.any_value(c).alias(c) for c in others], F.min("_best").alias("_best")
+        # Of the winners of the parts the nearest wins, then the one listed first.
+        rank = F.struct(F.col("_best.d2f"), F.col("_best.ord"))
+        labelled = labelled.where(F.col("_best").isNotNull()).groupBy(*point_key, *set_cols).agg(
+            *[F.any_value(c).alias(c) for c in others], F.min_by("_best", rank).alias("_best")
         )
     return labelled.where(F.col("_best").isNotNull()).select(
         *points.columns,

@@ -34,8 +34,10 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return posixpath.join(out, name) if out else workspace.path(spark, name)
 
 
-def fit_variant(spark: SparkSession, folder: str, variants, engine: str = "arrow") -> run_plans.Fitted:
-    t = Tables(spark, folder)
+def fit_variant(
+    spark: SparkSession, folder: str, variants, engine: str = "arrow", tables: Tables | None = None
+) -> run_plans.Fitted:
+    t = tables or Tables(spark, folder)
     return run_plans.fit_configured(
         spark, t["run_configs"], t["centroid_files"], t["point_lines"], variants, engine=engine
     )
@@ -52,9 +54,14 @@ def _keep_outputs(fitted: run_plans.Fitted, out: str | None, history: bool = Tru
 
 def kmeans_step(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One iteration of every 'step' run from its start file; ``converged`` tells
-    whether every new centroid lies within the threshold of a start centroid."""
-    fitted = fit_variant(spark, folder, ["step"])
+    whether every new centroid lies within the threshold of a start centroid.
+    Malformed lines of the runs' data sets go to a quarantine table."""
+    t = Tables(spark, folder)
+    fitted = fit_variant(spark, folder, ["step"], tables=t)
     _keep_outputs(fitted, out, history=False)
+    datasets = sorted({fitted.configs[r].dataset for r in fitted.outcomes})
+    lines = t["point_lines"].where(F.col("dataset").isin(datasets))
+    point_src.invalid_lines(lines).write.mode("overwrite").parquet(_out(spark, out, "quarantine"))
     return fitted.finals().select(*STEP_COLUMNS)
 
 
@@ -85,7 +92,7 @@ def kmeans_preaggregated(spark: SparkSession, folder: str, out: str | None = Non
 
 def _cluster_outputs(spark: SparkSession, folder: str, out: str | None, write: bool = True):
     t = Tables(spark, folder)
-    fitted = fit_variant(spark, folder, ["cluster"])
+    fitted = fit_variant(spark, folder, ["cluster"], tables=t)
     labelled = run_plans.label_points(fitted, t["point_lines"]) if fitted.outcomes else None
     if write and fitted.outcomes:
         _keep_outputs(fitted, out)
@@ -120,7 +127,7 @@ def configured_runs(spark: SparkSession, folder: str, out: str | None = None) ->
     of all valid runs. Writes history, centroid text, labelled points of
     'cluster' runs and one summary row per run."""
     t = Tables(spark, folder)
-    fitted = fit_variant(spark, folder, None)
+    fitted = fit_variant(spark, folder, None, tables=t)
     _keep_outputs(fitted, out)
     fitted.summary().write.mode("overwrite").parquet(_out(spark, out, "run_summary"))
     cluster_runs = [r for r, c in fitted.configs.items() if c.variant == "cluster" and r in fitted.outcomes]
@@ -141,7 +148,7 @@ def run_summary(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 
 def centroid_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Centroids after every iteration of every valid iterative run, written as a
-    history table partitioned by run (a rerun replaces the run's rows)."""
+    history table partitioned by run and iteration (a rerun replaces the run's rows)."""
     fitted = fit_variant(spark, folder, ["fixed", "converge", "preaggregated", "cluster"])
     history = fitted.history()
     if fitted.outcomes:
@@ -243,10 +250,12 @@ def write_assignments(labelled: DataFrame, path: str) -> None:
 
 def order_by_cluster(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Labelled points of each 'cluster' run in byte order of their centroid's
-    text, with their position ``seq``; the order the text output follows."""
+    text, with their position ``seq``; also writes the lines as text in that order."""
     _, labelled = _cluster_outputs(spark, folder, out, write=False)
     if labelled is None:
         return _empty(spark, "run_id string, key string, file_name string, line_no long, seq long")
+    labelled = workspace.cut_lineage(labelled)
+    write_assignments(labelled, _out(spark, out, "ordered_text"))
     return order_rows(labelled).select("run_id", "key", "file_name", "line_no", "seq")
 
 
@@ -354,10 +363,12 @@ def _saved_state(spark: SparkSession, t: Tables):
     }
 
 
-def kmeans_resume(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Restart stopped runs from their last valid saved iteration m and finish
-    them by their variant's rules; new iterations are appended to the saved
-    history numbered on from m."""
+RESUMED_DDL = "run_id string, iteration int, ord int, cx long, cy long, resumed boolean"
+
+
+def _resume(spark: SparkSession, folder: str, out: str | None) -> dict[str, kmeans.Outcome]:
+    """Finish the stopped runs and write their whole history: the saved iterations up
+    to the last valid one, m, and the new ones numbered on from there."""
     t = Tables(spark, folder)
     configs = run_plans.read_configs(t["run_configs"])
     saved = _saved_state(spark, t)
@@ -371,42 +382,43 @@ def kmeans_resume(spark: SparkSession, folder: str, out: str | None = None) -> D
         base.first = m + 1
         base.before_start = its.get(m - 1)
         runs.append(base)
-    ddl = "run_id string, ord int, cx long, cy long, iterations int, converged boolean"
     if not runs:
-        return _empty(spark, ddl)
+        return {}
     datasets = sorted({r.dataset for r in runs})
     weighted = workspace.cut_lineage(
         point_src.weighted_points(t["point_lines"].where(F.col("dataset").isin(datasets)))
     )
     outcomes = kmeans.fit(weighted, runs)
-    new_rows = [
-        (run_id, it, o, cx, cy, n)
-        for run_id, o_ in outcomes.items()
-        for it, o, cx, cy, n in o_.history
+    kept = [
+        (run_id, it, o, cx, cy, False)
+        for run_id in outcomes
+        for it, centroids in saved[run_id].items()
+        for o, (cx, cy) in enumerate(centroids)
     ]
-    if new_rows:
-        appended = literal_table(spark, new_rows, run_plans.HISTORY_DDL)
-        contents = appended.groupBy("run_id", "iteration").agg(
-            F.concat_ws(
-                "",
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("ord", "cx", "cy"))),
-                    lambda c: F.concat(centroid_text(c["cx"], c["cy"]), F.lit("\n")),
-                ),
-            ).alias("content")
-        )
-        (
-            contents.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id", "iteration")
-            .parquet(_out(spark, out, "resumed_iterations"))
-        )
+    new = [(run_id, it, o, cx, cy, True) for run_id, o_ in outcomes.items() for it, o, cx, cy, _ in o_.history]
+    run_plans.write_history(literal_table(spark, kept + new, RESUMED_DDL), _out(spark, out, "resumed_history"))
+    return outcomes
+
+
+def kmeans_resume(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Restart stopped runs from their last valid saved iteration and finish them by
+    their variant's rules; the history they end up with is kept as one table."""
     rows = [
         (run_id, o, cx, cy, o_.iterations, o_.converged)
-        for run_id, o_ in sorted(outcomes.items())
+        for run_id, o_ in sorted(_resume(spark, folder, out).items())
         for o, cx, cy, _ in o_.final
     ]
-    return literal_table(spark, rows, ddl)
+    return literal_table(spark, rows, "run_id string, ord int, cx long, cy long, iterations int, converged boolean")
+
+
+def resume_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every iteration of every resumed run: the saved ones unchanged, then those run
+    after the restart (``resumed``)."""
+    outcomes = _resume(spark, folder, out)
+    if not outcomes:
+        return _empty(spark, RESUMED_DDL)
+    history = run_plans.read_history(spark, _out(spark, out, "resumed_history"))
+    return history.where(F.col("run_id").isin(list(outcomes))).select("run_id", "iteration", "ord", "cx", "cy", "resumed")
 
 
 def assign_with_saved_iteration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

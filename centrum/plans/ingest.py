@@ -5,9 +5,9 @@ Each load takes the rows that arrived after the last committed load (by
 ``loaded_at``, drops keys the table already holds (a line delivered again later
 is not added twice), and appends the new points partitioned by data set and
 load number; malformed lines go to a quarantine table. A load commits by
-appending its row to the progress table last. Readers only see committed loads,
-so a load stopped mid-write leaves nothing visible and the next load starts
-from the last commit with a new number; nothing is ever rewritten.
+appending its number to the progress table last. Readers see the loads listed
+there and no others, so a load stopped mid-write stays invisible for good; the
+next one starts from the last commit with a new number. Nothing is rewritten.
 """
 
 from __future__ import annotations
@@ -36,10 +36,14 @@ class PointStore:
         self.progress_path = posixpath.join(root, "progress")
 
     def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception:
+        return workspace.read_if_written(self.spark, path)
+
+    def _committed(self, path: str) -> DataFrame | None:
+        """The rows of ``path`` that belong to committed loads."""
+        table, progress = self._read(path), self._read(self.progress_path)
+        if table is None or progress is None:
             return None
+        return table.join(progress.select("load"), "load", "left_semi")
 
     def progress(self) -> tuple[int, object]:
         """(last committed load number, its loaded_at high-water mark)."""
@@ -50,11 +54,10 @@ class PointStore:
         return (int(last["load"]), last["high_water"]) if last else (0, None)
 
     def points(self) -> DataFrame | None:
-        committed, _ = self.progress()
-        table = self._read(self.points_path)
-        if table is None or committed == 0:
-            return None
-        return table.where(F.col("load") <= committed)
+        return self._committed(self.points_path)
+
+    def quarantine(self) -> DataFrame | None:
+        return self._committed(self.quarantine_path)
 
     def next_load(self) -> int:
         committed, _ = self.progress()
@@ -63,12 +66,13 @@ class PointStore:
         return max(committed, int(latest or 0)) + 1
 
     def load(self, raw: DataFrame, until=None) -> int:
-        """Ingest rows with loaded_at after the high-water mark (and up to
-        ``until`` when given); returns the number of new points."""
+        """Ingest rows with loaded_at from the high-water mark on (and up to
+        ``until`` when given); returns the number of new points. Lines may still
+        turn up with the time of the mark itself; known lines are skipped by key."""
         committed, high_water = self.progress()
         batch = raw
         if high_water is not None:
-            batch = batch.where(F.col("loaded_at") > F.lit(high_water))
+            batch = batch.where(F.col("loaded_at") >= F.lit(high_water))
         if until is not None:
             batch = batch.where(F.col("loaded_at") <= F.lit(until))
         batch = workspace.cut_lineage(batch)
@@ -85,7 +89,10 @@ class PointStore:
         fresh.withColumn("load", F.lit(number)).write.mode("append").partitionBy("dataset", "load").parquet(
             self.points_path
         )
-        point_src.invalid_lines(batch).withColumn("load", F.lit(number)).write.mode("append").partitionBy(
+        bad, known = point_src.invalid_lines(batch), self.quarantine()
+        if known is not None:
+            bad = bad.join(known.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        bad.withColumn("load", F.lit(number)).write.mode("append").partitionBy(
             "load"
         ).parquet(self.quarantine_path)
         self.spark.createDataFrame(

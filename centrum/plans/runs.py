@@ -178,13 +178,25 @@ def label_points(fitted: Fitted, point_lines: DataFrame) -> DataFrame:
 
 
 def write_history(history: DataFrame, path: str) -> None:
-    """Write the history table partitioned by run; a rerun of a run replaces all
-    of that run's earlier rows (dynamic partition overwrite)."""
+    """Add the history of the given runs, partitioned by run and iteration.
+
+    Every call writes a version of its own and ``read_history`` takes each run's newest,
+    so a rerun replaces all earlier rows of its run, later iterations included."""
+    before = workspace.read_if_written(history.sparkSession, path)
+    last = before.agg(F.max("version")).first()[0] if before is not None else None
     (
-        history.repartition("run_id")
+        history.withColumn("version", F.lit((last or 0) + 1))
+        .repartition("run_id", "iteration")
         .sortWithinPartitions("run_id", "iteration", "ord")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
+        .write.mode("append")
+        .partitionBy("version", "run_id", "iteration")
         .parquet(path)
     )
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The current history of all runs written to ``path``."""
+    # Run names are text, even where all of them look like numbers.
+    rows = spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("string"))
+    newest = rows.groupBy("run_id").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["run_id", "version"]).drop("version")

@@ -26,44 +26,43 @@ def truncated_mean(total: str, count: str) -> F.Column:
     return F.expr(f"{total} div {count}")
 
 
-def start_sets(centroid_files: DataFrame, datasets: DataFrame, suffix: str = "_k5") -> DataFrame:
+def _start_files(centroid_files: DataFrame, suffix: str) -> DataFrame:
+    """The start files ``<dataset><suffix>`` with the data set that they name."""
+    return centroid_files.where(F.col("centroid_set").endswith(suffix)).select(
+        "centroid_set", "content", F.expr(f"left(centroid_set, length(centroid_set) - {len(suffix)})").alias("dataset")
+    )
+
+
+def start_sets(centroid_files: DataFrame, suffix: str = "_k5") -> DataFrame:
     """Per data set, the ordered centroids of its start file ``<dataset><suffix>``:
     ``dataset, centroids`` (one row per data set with a valid file)."""
-    wanted = datasets.select("dataset").distinct().withColumn(
-        "centroid_set", F.concat(F.col("dataset"), F.lit(suffix))
-    )
-    files = centroid_files.select("centroid_set", "content").join(wanted, "centroid_set")
-    rows = centroid_src.read_centroids(files)
-    return centroid_src.centroid_sets(rows, ["dataset"])
+    return centroid_src.centroid_sets(centroid_src.read_centroids(_start_files(centroid_files, suffix)), ["dataset"])
 
 
-def start_centroid_rows(centroid_files: DataFrame, datasets: DataFrame, suffix: str = "_k5") -> DataFrame:
+def start_centroid_rows(centroid_files: DataFrame, suffix: str = "_k5") -> DataFrame:
     """Per data set, one row per line of its start file: dataset, ord, cx, cy."""
-    wanted = datasets.select("dataset").distinct().withColumn(
-        "centroid_set", F.concat(F.col("dataset"), F.lit(suffix))
-    )
-    files = centroid_files.select("centroid_set", "content").join(wanted, "centroid_set")
-    return centroid_src.read_centroids(files).select("dataset", "ord", "cx", "cy")
+    return centroid_src.read_centroids(_start_files(centroid_files, suffix)).select("dataset", "ord", "cx", "cy")
 
 
 def labels(points: DataFrame, centroid_files: DataFrame, suffix: str = "_k5") -> DataFrame:
     """Every point with the nearest centroid of its data set's start file."""
-    sets = start_sets(centroid_files, points, suffix)
+    sets = start_sets(centroid_files, suffix)
     return assign.label(points, sets, key=["dataset"], point_key=["file_name", "line_no"])
 
 
 def _points(t: Tables, with_times: bool = False) -> DataFrame:
-    cols = ["file_name", "line_no", "dataset", "x", "y"]
-    if with_times:
-        cols += ["observed_at", "loaded_at"]
-    return point_src.valid_points(t["point_lines"], with_times=with_times).select(*cols)
+    """Valid points without their line text, which no statistic needs."""
+    if not with_times:
+        return point_src.point_coordinates(t["point_lines"])
+    cols = ["file_name", "line_no", "dataset", "x", "y", "observed_at", "loaded_at"]
+    return point_src.valid_points(t["point_lines"], with_times=True).select(*cols)
 
 
 def centroid_distances(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Distance from every point to every line of its data set's start file."""
     t = Tables(spark, folder)
     pts = _points(t)
-    cents = start_centroid_rows(t["centroid_files"], pts)
+    cents = start_centroid_rows(t["centroid_files"])
     return assign.distances(pts, cents, ["dataset"]).select(
         "dataset", "file_name", "line_no", "ord", "cx", "cy", "distance"
     )
@@ -169,56 +168,29 @@ def _state_root(spark: SparkSession, out: str | None, name: str, folder: str) ->
     return posixpath.join(base, name, tag)
 
 
-def _versions(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """All versions of a versioned table and the newest number (0 when none)."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:
-        return None, 0
-    latest = versions.agg(F.max("version")).first()[0]
-    return (versions, int(latest)) if latest is not None else (None, 0)
-
-
 def upsert_days(spark: SparkSession, daily: DataFrame, state_path: str) -> DataFrame:
-    """Merge the days of ``daily`` not merged before into the keyed table at
-    ``state_path`` and return the table.
-
-    The table keeps ``(dataset, ord, n, sum_x, sum_y, last_day)``; a merge adds
-    a day's n and sums to existing keys and inserts new keys. Each merge appends
-    a new version of the table together with the list of merged days, and
-    nothing is rewritten in place, so a rerun or a restart (even one stopped
-    mid-write, whose version is never read) adds nothing twice.
-    """
-    table_path = posixpath.join(state_path, "table")
-    days_path = posixpath.join(state_path, "days")
-    tables, last_table = _versions(spark, table_path)
-    days, last_days = _versions(spark, days_path)
-    # A version counts once both of its parts were written.
-    committed = min(last_table, last_days)
-    state = done = None
-    if committed > 0:
-        state = tables.where(F.col("version") == committed).drop("version")
-        done = days.where(F.col("version") == committed).drop("version")
-    nxt = max(last_table, last_days) + 1
-    new = daily if done is None else daily.join(done, "day", "left_anti")
-    incoming = new.groupBy("dataset", "ord").agg(
-        F.sum("n").alias("n"),
-        F.sum("sum_x").alias("sum_x"),
-        F.sum("sum_y").alias("sum_y"),
-        F.max("day").alias("last_day"),
-    )
-    merged = incoming if state is None else state.select(*incoming.columns).unionByName(incoming)
-    table = merged.groupBy("dataset", "ord").agg(
-        F.sum("n").alias("n"),
-        F.sum("sum_x").alias("sum_x"),
-        F.sum("sum_y").alias("sum_y"),
-        F.max("last_day").alias("last_day"),
+    """Merge ``daily`` statistics into the table at ``state_path``; return the totals.
+
+    The table holds the statistics of each (dataset, day, ord). A merge replaces the
+    days that ``daily`` brings and keeps all others, so a repeated day changes nothing and a
+    day that has grown since counts with its new points. Each merge writes a new version,
+    and its number goes to a list of finished versions last: one that was stopped half-way
+    is never read. Totals are ``dataset, ord, n, sum_x, sum_y, last_day``."""
+    days_path, done_path = posixpath.join(state_path, "days"), posixpath.join(state_path, "finished")
+    written, finished = workspace.read_if_written(spark, days_path), workspace.read_if_written(spark, done_path)
+    last = finished.agg(F.max("version")).first()[0] if finished is not None else None
+    newest = written.agg(F.max("version")).first()[0] if written is not None else None
+    columns = ["dataset", "day", "ord", "n", "sum_x", "sum_y"]
+    merged = daily = workspace.cut_lineage(daily.select(*columns))
+    if last is not None:
+        before = written.where(F.col("version") == last).select(*columns)
+        merged = before.join(daily.select("dataset", "day").distinct(), ["dataset", "day"], "left_anti").unionByName(daily)
+    version = max(last or 0, newest or 0) + 1
+    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(days_path)
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(done_path)
+    return spark.read.parquet(days_path).where(F.col("version") == version).groupBy("dataset", "ord").agg(
+        F.sum("n").alias("n"), F.sum("sum_x").alias("sum_x"), F.sum("sum_y").alias("sum_y"), F.max("day").alias("last_day")
     )
-    processed = new.select("day").distinct()
-    processed = processed if done is None else done.unionByName(processed).distinct()
-    table.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(table_path)
-    processed.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(days_path)
-    return spark.read.parquet(table_path).where(F.col("version") == nxt).drop("version")
 
 
 def upsert_cluster_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

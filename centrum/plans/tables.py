@@ -12,30 +12,25 @@ from centrum import workspace
 # yields fewer partitions (a file written as one row group is one scan task).
 SPREAD_BYTES = 4 << 20
 
-# Spread copies already made in this application, by table path.
-_SPREAD: dict[tuple[str, str], DataFrame] = {}
-
 
 class Tables:
-    """Reads the tables of one folder by name."""
+    """Reads the tables of one folder by name, as they are when the job starts.
+
+    Every job makes its own ``Tables``; within it a table is read once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._read: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = self.path(name)
-        key = (self.spark.sparkContext.applicationId, path)
-        if key not in _SPREAD:
-            df = self.spark.read.parquet(path)
-            spread_df = spread(df, path)
-            if spread_df is df:
-                return df
-            _SPREAD[key] = spread_df
-        return _SPREAD[key]
+        if name not in self._read:
+            path = self.path(name)
+            self._read[name] = spread(self.spark.read.parquet(path), path)
+        return self._read[name]
 
 
 def _size(spark: SparkSession, path: str) -> int:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.centrum.warehouse"
@@ -59,20 +60,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     The checkpoint cuts lineage, so a lost executor re-reads the checkpoint files
     instead of recomputing the whole plan; the cache keeps iterative jobs fast.
-    A result with fewer partitions than task slots (small inputs, coalesced by
-    adaptive execution) is spread over all slots first.
-
-    Writing a reliable checkpoint runs the plan a second time unless its rows
-    are cached, so the plan is computed once into the cache, the checkpoint is
-    written from there, and that first cache is then released.
+    The plan runs once, into the cache; the number of partitions is taken from there
+    and the checkpoint is written from there. A result with fewer partitions than task
+    slots (small inputs, coalesced by adaptive execution) is spread over all slots.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     slots = max(1, spark.sparkContext.defaultParallelism)
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
     df.persist()
     # A new Dataset over the same plan, so that its physical plan reads the cache.
-    cut = df.toDF(*df.columns).checkpoint(eager=True).persist()
+    held = df.toDF(*df.columns)
+    if held.rdd.getNumPartitions() < slots:
+        held = held.repartition(slots)
+    cut = held.checkpoint(eager=True).persist()
     df.unpersist(blocking=False)
     return cut
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Any other failure, such as storage that doesn't answer, is raised: taken for a
+    missing table, it would start a job's state afresh."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
