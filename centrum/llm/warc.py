@@ -26,6 +26,8 @@ INDEX_DDL = "file string, offset long, length long, url string, digest string, p
 RECORD_DDL = "page_id long, record_type string, refers_to long, url string, payload binary, payload_digest string, payload_bytes long"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD_ID = "urn:page:"
+# Compressed bytes of records that one task reads, where there are many.
+TASK_BYTES = 64 << 20
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -170,5 +172,8 @@ def read_records(selected: DataFrame, gap: int = 64 << 10, most: int = 8 << 20)
         if spans:
             yield fetch(file, spans)
 
-    places = selected.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Index rows are small but stand for much to read: tasks are counted by that.
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = max(selected.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    places = selected.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(run, RECORD_DDL).select(*names)
