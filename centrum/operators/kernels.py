@@ -104,6 +104,36 @@ def make_partial_sums(sets_broadcast):
     return partial_sums
 
 
+LABEL_COUNTS_SCHEMA = "dataset string, labels array<int>, n long"
+
+
+def make_label_counts(sets_broadcast):
+    """Build a ``mapInArrow`` function that counts points by their labels in all runs.
+
+    Sets and input are those of ``make_partial_sums``. A row ``(dataset, labels, n)``
+    stands for n points whose nearest centroids are ``labels``, one per run in order."""
+
+    def label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = sets_broadcast.value
+        for batch in batches:
+            datasets = batch.column("dataset").to_numpy(zero_copy_only=False)
+            x, y, w = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("x", "y", "w"))
+            for ds in np.unique(datasets):
+                if ds not in sets:
+                    continue
+                rows = np.nonzero(datasets == ds)[0]
+                labels = np.stack([nearest_positions(x[rows], y[rows], cx, cy) for _, cx, cy in sets[ds]], axis=1)
+                distinct, inverse = np.unique(labels, axis=0, return_inverse=True)
+                n = np.zeros(len(distinct), np.int64)
+                np.add.at(n, inverse.ravel(), w[rows])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([ds] * len(n), pa.string()), pa.array(distinct.tolist(), pa.list_(pa.int32())), pa.array(n)],
+                    names=["dataset", "labels", "n"],
+                )
+
+    return label_counts
+
+
 DISTANCE_SUMS_SCHEMA = "grp string, own long, pkey string, cluster long, s double, wsum long"
 
 

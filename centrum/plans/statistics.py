@@ -52,10 +52,7 @@ def labels(points: DataFrame, centroid_files: DataFrame, suffix: str = "_k5") ->
 
 def _points(t: Tables, with_times: bool = False) -> DataFrame:
     """Valid points without their line text, which no statistic needs."""
-    if not with_times:
-        return point_src.point_coordinates(t["point_lines"])
-    cols = ["file_name", "line_no", "dataset", "x", "y", "observed_at", "loaded_at"]
-    return point_src.valid_points(t["point_lines"], with_times=True).select(*cols)
+    return (point_src.timed_coordinates if with_times else point_src.point_coordinates)(t["point_lines"])
 
 
 def centroid_distances(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

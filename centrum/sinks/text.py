@@ -41,3 +41,11 @@ def write_centroids(centroids: DataFrame, path: str, group: str = "run_id") -> N
         "text", F.concat_ws(",", F.col("cx").cast("string"), F.col("cy").cast("string"))
     )
     write_grouped_text(lines, path, group, ["ord"])
+
+
+def write_iterations(history: DataFrame, path: str) -> None:
+    """Write the centroids of every iteration as ``cx,cy`` lines in ord order, a folder
+    ``iteration=<i>/run_id=<run>`` each."""
+    text = F.concat_ws(",", F.col("cx").cast("string"), F.col("cy").cast("string"))
+    ordered = sorted_by(history, ["iteration", "run_id", "ord"]).select("iteration", "run_id", text.alias("value"))
+    ordered.write.partitionBy("iteration", "run_id").mode("overwrite").text(path)

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.functions.text import split_lines, strip_one_cr, xy_struct
+from centrum.sources.text_folders import read_whole
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read centroid text files whole: ``centroid_set`` (file name) and ``content``."""
-    return spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("centroid_set"),
-        F.col("value").alias("content"),
-    )
+def read_files(spark: SparkSession, path: str, column: str = "centroid_set") -> DataFrame:
+    """Read the folders ``<column>=<name>`` as start files: ``centroid_set, content``.
+
+    Written centroids read back as start sets with ``column="run_id"``."""
+    return read_whole(spark, path, column).withColumnRenamed(column, "centroid_set")
 
 
 def _checked_lines(files: DataFrame, key: list[str], lines: F.Column) -> DataFrame:

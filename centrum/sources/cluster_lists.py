@@ -12,36 +12,18 @@ The file-level verdict is an aggregate over the file's lines (one shuffle on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.functions.text import xy_struct
+from centrum.sources.text_folders import read_numbered
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read cluster-list text files into ``(list_file, line_no, line)``.
-
-    Lines are numbered per file from 0 in file order: each split is numbered
-    locally and offset by the line counts of the earlier splits of its file.
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("list_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
-    ).persist()
-    blocks = lines.groupBy("list_file", "block_start").agg(
-        F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("n")
-    )
-    before = Window.partitionBy("list_file").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    return lines.join(blocks, ["list_file", "block_start"]).select(
-        "list_file",
-        (F.col("offset") + F.col("row_id") - F.col("first_row")).alias("line_no"),
-        "line",
-    )
+    """Read the folders ``list_file=<name>`` into ``(list_file, line_no, line)``.
+
+    Only LF ends a line; lines are numbered from 0 in the order of their file."""
+    return read_numbered(spark, path, "list_file").select("list_file", "line_no", "line")
 
 
 def members_of(lines: DataFrame) -> DataFrame:

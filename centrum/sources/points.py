@@ -14,10 +14,11 @@ times is combined map-side and a single large file spreads over all reducers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centrum.functions.text import int32, point_line_fields, point_line_reason, strip_one_cr
+from centrum.sources.text_folders import read_numbered
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -66,6 +67,14 @@ def point_coordinates(raw: DataFrame) -> DataFrame:
     return parsed.select(*LINE_KEY, "dataset", "x", "y").distinct()
 
 
+def timed_coordinates(raw: DataFrame) -> DataFrame:
+    """Distinct valid lines without their text, with the least ``observed_at`` and
+    ``loaded_at`` among copies."""
+    return parse(raw).where(F.col("reason").isNull()).groupBy(*LINE_KEY, "dataset", "x", "y").agg(
+        F.min("observed_at").alias("observed_at"), F.min("loaded_at").alias("loaded_at")
+    )
+
+
 def weighted_points(raw: DataFrame) -> DataFrame:
     """Distinct valid lines collapsed to ``(dataset, x, y, w)``, w the line count.
 
@@ -132,35 +141,8 @@ def invalid_line_counts(raw: DataFrame) -> DataFrame:
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless point text files into the point-lines layout.
+    """Read the point files of the folders ``dataset=<name>`` into the point-lines layout.
 
-    ``file_name`` is the file's path, ``dataset`` its parent folder's name and
-    ``line_no`` the 0-based line position in the file. Text scans have no row
-    index, so each file split is numbered locally and offset by the line counts
-    of the splits before it in the same file (one row per split).
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
-    ).persist()
-    blocks = lines.groupBy("file_name", "block_start").agg(
-        F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("n")
-    )
-    before = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    return (
-        lines.join(blocks, ["file_name", "block_start"])
-        .select(
-            "file_name",
-            (F.col("offset") + F.col("row_id") - F.col("first_row")).alias("line_no"),
-            F.element_at(F.split("file_name", "/"), -2).alias("dataset"),
-            "line",
-            F.lit(None).cast("timestamp").alias("observed_at"),
-            "loaded_at",
-        )
-    )
+    Only LF ends a line. ``file_name`` is a file's path and ``line_no`` the line's place
+    in its data set; every line counts, whatever its text."""
+    return read_numbered(spark, path, "dataset").select(F.col("file_path").alias("file_name"), "line_no", "dataset", "line")
