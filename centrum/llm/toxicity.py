@@ -4,7 +4,7 @@ One pass over the texts turns each into a few numbers: how dense insults are, ho
 close they stand to a second-person word, and how much is in capitals, shouted or
 spelt to dodge filters. Two lexicons say what an insult is: a fixed list of common
 words, and word stems that labelled texts show to be all but confined to toxic
-texts. Trees learn from labelled rows; an isotonic regression on rows that
+texts, either at all or once a text has several words with the stem. Trees learn from labelled rows; an isotonic regression on rows that
 neither stems nor trees have seen turns their output into a probability.
 """
 
@@ -54,8 +54,21 @@ DISGUISES = str.maketrans("013457@$!|+", "oieastasilt", "*.-_")
 NEAR = 5
 
 STEM_LENGTHS = range(3, 8)
+# Different words with one stem that make it a repeated stem of a text.
+REPEATED = 2
 
-FEATURES = ["stem_density", "stem_count", "stem_kinds", "insult_density", "insult_count", "insult_kinds", "near_second_person", "disguised_insults", "mixed_words", "capitals", "exclamations", "punctuation", "log_words"]
+FEATURES = ["stem_density", "stem_count", "stem_kinds", "repeated_density", "repeated_kinds", "insult_density", "insult_count", "insult_kinds", "near_second_person", "disguised_insults", "mixed_words", "capitals", "exclamations", "punctuation", "log_words"]
+
+
+@dataclass(frozen=True)
+class Stems:
+    """Word beginnings that mark toxic texts.
+
+    One word with a stem in ``single`` is enough. Those in ``repeated`` also begin a word
+    of clean texts now and then, but seldom several."""
+
+    single: frozenset[str] = frozenset()
+    repeated: frozenset[str] = frozenset()
 
 
 def stems_of(word: str) -> list[str]:
@@ -63,18 +76,24 @@ def stems_of(word: str) -> list[str]:
     return [word[:k] for k in STEM_LENGTHS if len(word) >= k]
 
 
-def text_features(text: str, stems: frozenset[str]) -> list[float]:
+def text_features(text: str, stems: Stems) -> list[float]:
     """The ``FEATURES`` of one text; all 0 for a text without words."""
     words = text.lower().split()
     if not words:
         return [0.0] * len(FEATURES)
-    heads = {stem[:3] for stem in stems}
+    heads = {stem[:3] for stem in stems.single | stems.repeated}
     insults, mixed, disguised, learnt, kinds = set(), 0, 0, 0, 0
+    repeated, repeated_kinds = Counter(), Counter()
     for word, times in Counter(words).items():
         bare = word.strip(EDGES)
-        if bare[:3] in heads and not stems.isdisjoint(stems_of(bare)):
-            learnt += times
-            kinds += 1
+        if bare[:3] in heads:
+            found = stems_of(bare)
+            if not stems.single.isdisjoint(found):
+                learnt += times
+                kinds += 1
+            for stem in stems.repeated.intersection(found):
+                repeated[stem] += times
+                repeated_kinds[stem] += 1
         if bare in INSULTS:
             insults.add(word)
         elif not bare.isalpha():
@@ -90,6 +109,7 @@ def text_features(text: str, stems: frozenset[str]) -> list[float]:
     n = len(words)
     return [
         learnt / n, float(np.log1p(learnt)), float(kinds),
+        max(repeated.values(), default=0) / n, float(max(repeated_kinds.values(), default=0)),
         len(places) / n, float(np.log1p(len(places))), float(len(insults)), near / n, disguised / n, mixed / n,
         capitals / max(1, capitals + small), text.count("!") / n, signs / len(codes), float(np.log1p(n)),
     ]
@@ -97,8 +117,8 @@ def text_features(text: str, stems: frozenset[str]) -> list[float]:
 
 def learn_stems(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = 30_000,
-) -> frozenset[str]:
-    """Word beginnings that occur almost only in texts with label 1.
+) -> Stems:
+    """Word beginnings that occur, or occur in several words, almost only in texts with label 1.
 
     A stem is taken if at least four of five labelled texts with it have label 1 and
     chance would bring less than one such stem among all candidates (a Chernoff bound on
@@ -109,36 +129,41 @@ def learn_stems(
     known = bounded(known, "id", max_rows)
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if not counts.get(0) or not counts.get(1):
-        return frozenset()
+        return Stems()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [Counter(), Counter()]
         for batch in batches:
             for value, kind in zip(batch.column(0), batch.column(1)):
                 words = {w.strip(EDGES) for w in set(value.as_py().lower().split())}
-                seen[kind.as_py()].update({stem for w in words for stem in stems_of(w)})
+                times = Counter(stem for w in words for stem in stems_of(w))
+                seen[kind.as_py()].update((stem, many) for stem, n in times.items() for many in (False, True) if not many or n >= REPEATED)
                 if sum(map(len, seen)) > 400_000:
                     yield table(seen)
                     seen = [Counter(), Counter()]
         yield table(seen)
 
     def table(seen: list[Counter]) -> pa.RecordBatch:
-        stems = list(seen[0].keys() | seen[1].keys())
-        return pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), *(pa.array([c[s] for s in stems], pa.int64()) for c in seen)], names=["stem", "clean", "toxic"])
+        keys = list(seen[0].keys() | seen[1].keys())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([s for s, _ in keys], pa.string()), pa.array([m for _, m in keys], pa.bool_()), *(pa.array([c[k] for k in keys], pa.int64()) for c in seen)],
+            names=["stem", "many", "clean", "toxic"])
 
     texts = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text")).join(F.broadcast(known), "id")
     found = stored(
-        texts.select("text", "label").mapInArrow(count, "stem string, clean long, toxic long")
-        .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter("toxic > 1"), "stems")
+        texts.select("text", "label").mapInArrow(count, "stem string, many boolean, clean long, toxic long")
+        .groupBy("stem", "many").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter("toxic > 1"), "stems")
     base = counts[1] / (counts[0] + counts[1])
     n, share = F.col("clean") + F.col("toxic"), F.col("toxic") / (F.col("clean") + F.col("toxic"))
     rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0)
     sure = found.withColumn("surprise", n * (share * F.log(share / base) + rest))
     taken = sure.filter((share >= 0.8) & (F.col("surprise") > float(np.log(max(2, found.count())))))
-    return frozenset(r["stem"] for r in taken.orderBy(F.desc("surprise"), "stem").limit(5000).collect())
+    best = taken.orderBy(F.desc("surprise"), "stem", "many").limit(5000).collect()
+    single = frozenset(r["stem"] for r in best if not r["many"])
+    return Stems(single, frozenset(r["stem"] for r in best if r["many"]) - single)
 
 
-def features(docs: DataFrame, stems: frozenset[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def features(docs: DataFrame, stems: Stems, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and the ``FEATURES`` of every whole text; a null text is empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

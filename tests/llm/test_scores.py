@@ -37,6 +37,23 @@ def test_scores_on_held_out_rows(spark, model, label, column):
     assert model.score_documents(empty(spark), labels).count() == 0
 
 
+def test_stem_that_clean_texts_use_once(spark):
+    """An invented slur whose stem also begins a single word of every third clean text."""
+    rng, rows = random.Random(2), {}
+    for i in range(600):
+        parts = words(3000 + i, 60).split()
+        endings = rng.sample("abcdefgh", 4) if i % 6 == 0 else rng.sample("abcdefgh", int(i % 3 == 1))
+        for ending in endings:
+            parts.insert(rng.randrange(len(parts)), "vrukka" + ending)
+        rows[i] = " ".join(parts)
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in rows], "doc_id long, toxic int")
+    docs = documents(spark, rows)
+    stems = toxicity.learn_stems(docs, labels)
+    assert "vrukka" in stems.repeated and "vrukka" not in stems.single
+    held_out = toxicity.score_documents(docs, labels).filter(fold("doc_id") == 0).collect()
+    assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 6 == 0) for r in held_out]) > 0.95
+
+
 def test_benchmark_leaks(spark):
     item = words(50, 30) + ". " + words(51, 8) + "."
     parts = item.split()
