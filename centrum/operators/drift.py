@@ -13,7 +13,9 @@ centroid-by-centroid rows are stored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,25 @@ from pyspark.sql import functions as F
 from centrum.functions.geometry import nearest_distance, with_nearest
 
 
+def nearest_previous(current: Sequence, previous: Sequence, distance: Callable) -> list[float]:
+    """Distance from each current centroid to the nearest previous one; infinite if there is none.
+
+    For the few rows per run that steer a fit. Previous centroids are sorted by their first
+    coordinate and searched outwards from the current one, until that coordinate alone is
+    farther away than the best so far. This gives the same minimum as comparing all pairs."""
+    ordered = sorted(previous)
+    drifts = []
+    for c in current:
+        at, best = bisect_left(ordered, c), math.inf
+        for side in (range(at, len(ordered)), range(at - 1, -1, -1)):
+            for i in side:
+                if abs(ordered[i][0] - c[0]) > best:
+                    break
+                best = min(best, distance(c, ordered[i]))
+        drifts.append(best)
+    return drifts
+
+
 def centroid_drift(centroids: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per centroid of iteration i (where i-1 exists): key, iteration, ord, cx, cy, drift.
 

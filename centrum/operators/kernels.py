@@ -33,13 +33,27 @@ EXACT_DOUBLE = float(2**53)
 SUMS_SCHEMA = "run_id string, ord int, sx long, sy long, n long"
 
 
-def nearest_positions(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray) -> np.ndarray:
-    """Index of the nearest centroid for every point; ties to the lowest index."""
-    dx = x.astype(np.float64)[:, None] - cx.astype(np.float64)[None, :]
-    dy = y.astype(np.float64)[:, None] - cy.astype(np.float64)[None, :]
-    d2 = dx * dx + dy * dy
-    best = np.argmin(d2, axis=1)
-    far = d2[np.arange(len(x)), best] >= EXACT_DOUBLE
+# Most point-centroid pairs held at once: 32 MB an array, whatever the number of centroids.
+PAIRS = 1 << 22
+
+
+def nearest_positions(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarray, pairs: int = PAIRS) -> np.ndarray:
+    """Index of the nearest centroid for every point; ties to the lowest index.
+
+    Centroids are worked through in blocks of at most ``pairs`` pairs with the points,
+    or one by one where there are more points than that."""
+    width = max(1, pairs // max(1, len(x)))
+    px, py = x.astype(np.float64)[:, None], y.astype(np.float64)[:, None]
+    best, least = np.zeros(len(x), np.int64), np.full(len(x), np.inf)
+    for start in range(0, len(cx), width):
+        dx = px - cx[start:start + width].astype(np.float64)
+        dy = py - cy[start:start + width].astype(np.float64)
+        d2 = dx * dx + dy * dy
+        at = np.argmin(d2, axis=1)
+        found = d2[np.arange(len(x)), at]
+        closer = found < least
+        best[closer], least[closer] = at[closer] + start, found[closer]
+    far = least >= EXACT_DOUBLE
     if far.any():
         cxl = [int(v) for v in cx]
         cyl = [int(v) for v in cy]

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from centrum.functions.geometry import CENTROID_ARRAY, with_nearest
 from centrum.functions.literal import literal_table
 from centrum.operators.assign import BROADCAST_LIMIT
+from centrum.operators.drift import nearest_previous
 from centrum.operators.kernels import SUMS_SCHEMA, make_partial_sums
 
 Centroid = tuple[int, int]
@@ -64,16 +65,17 @@ def text_key(c: Centroid) -> str:
     return f"{c[0]},{c[1]}"
 
 
+def _distance(a: Centroid, b: Centroid) -> float:
+    return math.sqrt((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2)
+
+
 def max_drift(current: Sequence[Centroid], previous: Sequence[Centroid]) -> float | None:
     """Greatest distance from a current centroid to its nearest previous one.
 
     None when either set is empty (no pair to measure)."""
     if not current or not previous:
         return None
-    return max(
-        min(math.sqrt((cx - px) ** 2 + (cy - py) ** 2) for px, py in previous)
-        for cx, cy in current
-    )
+    return max(nearest_previous(current, previous, _distance))
 
 
 def converged(current: Sequence[Centroid], previous: Sequence[Centroid], threshold: float) -> bool:
@@ -84,10 +86,7 @@ def converged(current: Sequence[Centroid], previous: Sequence[Centroid], thresho
         return True
     if not previous:
         return False
-    return all(
-        any(math.sqrt((cx - px) ** 2 + (cy - py) ** 2) <= threshold for px, py in previous)
-        for cx, cy in current
-    )
+    return max_drift(current, previous) <= threshold
 
 
 @dataclass

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
+
+import numpy as np
 import pytest
 
+from centrum.operators.drift import nearest_previous
+from centrum.operators.kernels import nearest_positions
 from centrum.plans import kmeans
 from centrum.sources import points as point_src
 
@@ -71,6 +77,25 @@ def test_convergence(previous, current, threshold, drift, verdict):
     assert (got is None and drift is None) or round(got, 6) == drift
 
 
+def test_nearest_previous_equals_all_pairs():
+    dice = random.Random(3)
+    for size in (1, 2, 40):
+        for scale in (3, 1000):
+            now, before = ([[dice.randint(-scale, scale) / 2 for _ in range(3)] for _ in range(size)] for _ in range(2))
+            assert nearest_previous(now, before, math.dist) == [min(math.dist(c, p) for p in before) for c in now]
+    assert nearest_previous([(0, 0)], [], math.dist) == [math.inf]
+
+
+@pytest.mark.parametrize("scale", [4, 10**9])
+def test_centroid_blocks_do_not_change_labels(scale):
+    """Many ties at the small scale; squared distances beyond exact doubles at the large one."""
+    dice = np.random.default_rng(4)
+    x, y, cx, cy = (dice.integers(-scale, scale, n) for n in (50, 50, 33, 33))
+    expected = [min(range(33), key=lambda j: (int(x[i] - cx[j]) ** 2 + int(y[i] - cy[j]) ** 2, j)) for i in range(50)]
+    for pairs in (1, 100, 350, 1 << 22):
+        assert nearest_positions(x, y, cx, cy, pairs).tolist() == expected
+
+
 def test_stop_counts_confirming_iteration(spark):
     pts = [(0, 0), (1, 0), (0, 1), (10, 10), (11, 10), (10, 13)]
     w = weighted(spark, pts)
