@@ -1,13 +1,15 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
-1. Document frequencies of hashed words are counted over the whole corpus.
-2. A randomised singular value decomposition of the benchmark's TF-IDF passages gives a
-   latent space. Its matrix products run on the table's partitions.
-3. Windows of every document are projected into that space, and those close to a passage
-   by cosine are candidates. A window whose weight lies mostly in words that the benchmark
-   doesn't use cannot be close to it and is skipped beforehand.
+1. A randomised singular value decomposition of the benchmark's passages gives a latent
+   space. Its matrix products run on the table's partitions. Only directions without weight
+   are left out, so closeness in that space loses no passage.
+2. A window of about twice a passage's length moves over every document. Its closeness to
+   the passage is the number of the passage's words in it. It depends neither on how many
+   documents have these words nor on what else stands in the window.
+3. Windows that hold enough words for the next step are candidates.
 4. A candidate counts if the longest common subsequence of words covers the passage,
-   or covers half of it and the passage's answer, its last sentence, is there too.
+   or covers half of it and the passage's answer, its last sentence, is there too. Half a
+   passage doesn't count if it is only words that are common throughout the benchmark.
 """
 
 from __future__ import annotations
@@ -26,10 +28,10 @@ from centrum.llm.blocks import BLOCK_BYTES, Block
 from centrum.llm.common import spare, stored, whole_text, without
 from centrum.llm.passages import Words
 
-# Words are hashed into this many features for document frequencies.
-BUCKET_BITS = 16
-CHUNK = 4096
-WINDOW, STRIDE = 32, 16
+# Windows start at every so many words.
+STRIDE = 8
+# Passages that are compared with a block of documents at a time.
+GROUP = 128
 PASSAGE_WORDS = 64
 LEAST_WORDS = 5
 # Passages that one latent space holds; more are searched in further rounds.
@@ -58,33 +60,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Words]]:
         yield block()
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-
-
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The weight of each word bucket: its squared inverse document frequency over all ``texts``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for _, words in _blocks(batches):
-            pairs = np.sort(words.doc << BUCKET_BITS | _bucket(words.hashes))
-            fresh = pairs[np.flatnonzero(np.diff(pairs, prepend=-1))]
-            total += np.bincount(fresh & ((1 << BUCKET_BITS) - 1), minlength=len(total))
-        chunks = total.reshape(-1, CHUNK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks)), pa.int32()), pa.array([c.tobytes() for c in chunks])], names=["chunk", "counts"])
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in parts["counts"])
-        return pa.table({"chunk": parts["chunk"][:1], "counts": pa.array([total.tobytes()])})
-
-    counts = texts.mapInArrow(count, "chunk int, counts binary").groupBy("chunk").applyInArrow(add, "chunk int, counts binary")
-    found = np.zeros((1 << BUCKET_BITS) // CHUNK * CHUNK, np.int64)
-    for row in counts.collect():
-        found[row["chunk"] * CHUNK:(row["chunk"] + 1) * CHUNK] = np.frombuffer(row["counts"], np.int64)
-    # Squared, so that the many words of middling frequency don't outweigh the rare ones.
-    return np.log((2 + texts.count()) / (1 + found)).astype(np.float32) ** 2
-
-
 @dataclass
 class Passage:
     """Part of a benchmark item: word hashes, and how many words at its end are the answer."""
@@ -109,26 +84,23 @@ def read_passages(items: list[tuple[int | None, str]]) -> list[Passage]:
     return found
 
 
-@dataclass
-class LatentSpace:
-    """Sorted word hashes, their projection, and the projected passages (unit TF-IDF norm)."""
-
-    vocabulary: np.ndarray
-    projection: np.ndarray
-    passages: np.ndarray
+def rarity(passages: list[Passage]) -> list[np.ndarray]:
+    """A weight for each word of each passage, by the number of passages that have the word."""
+    words, times = np.unique(np.concatenate([np.unique(p.words) for p in passages]), return_counts=True)
+    # A high power, so that the many words of middling frequency don't outweigh the rare ones.
+    weights = np.log((1 + len(passages)) / times) ** 4
+    return [weights[np.searchsorted(words, p.words)] for p in passages]
 
 
-def latent_space(spark, passages: list[Passage], weights: np.ndarray, energy: float = 0.98, rounds: int = 2) -> LatentSpace:
-    """Randomised SVD of the passages' TF-IDF matrix, by products with its row blocks.
+def latent_space(spark, passages: list[Passage], rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted word hashes, and how close each of them is to each passage.
 
-    The rank is the least that keeps ``energy`` of the squared singular values."""
+    Randomised SVD of the matrix of word counts, by products with its row blocks. The
+    closeness is the product of a word and a passage that are both projected into the space."""
     vocabulary = np.unique(np.concatenate([p.words for p in passages]))
-    word_weights = weights[_bucket(vocabulary)]
     matrix = np.zeros((len(passages), len(vocabulary)), np.float32)
     for row, p in zip(matrix, passages):
         np.add.at(row, np.searchsorted(vocabulary, p.words), 1)
-        row *= word_weights
-        row /= max(1e-9, float(np.linalg.norm(row)))
     slots = min(8, len(passages))
     rows = spark.createDataFrame([(part.tobytes(),) for part in np.array_split(matrix, slots)], "rows binary").repartition(slots)
 
@@ -147,10 +119,9 @@ def latent_space(spark, passages: list[Passage], weights: np.ndarray, energy: fl
     for _ in range(rounds):
         basis = np.linalg.qr(multiply(basis))[0]
     values, turn = np.linalg.eigh(basis.T @ multiply(basis))
-    values, turn = np.maximum(values[::-1], 0), turn[:, ::-1]
-    rank = int(np.searchsorted(np.cumsum(values), energy * values.sum())) + 1
-    projection = np.ascontiguousarray(basis @ turn[:, :rank], dtype=np.float32)
-    return LatentSpace(vocabulary, projection * word_weights[:, None], matrix @ projection)
+    # Passages that repeat each other leave directions without weight.
+    projection = basis @ turn[:, values > 1e-6 * values[-1]]
+    return vocabulary, projection @ (matrix @ projection).T
 
 
 def common_words(passage: np.ndarray, region: list[int]) -> int:
@@ -173,85 +144,105 @@ def contaminated(
 ) -> DataFrame:
     """``doc_id, item_id, cosine, common``: a row for each document and benchmark item in it.
 
-    ``common`` is the share of the passage's words that the document has in the same order.
-    It is at least ``verbatim``, or at least ``paraphrase`` where the answer is there as well.
+    ``common`` is the share of the passage's words that a stretch of the document, up to twice
+    as long, has in the same order. It is at least ``verbatim``, or at least ``paraphrase``
+    where the answer is there as well and ``cosine`` reaches its limit. ``cosine`` is that of the
+    passage and the part of it found there, with words weighted by their rarity in the benchmark.
     Case, punctuation and spacing don't matter. Null and empty texts match nothing; a null id
     stays null. An empty corpus or benchmark gives no rows."""
     texts = docs.select(F.col(doc_id).cast("long"), whole_text(text))
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), whole_text(item_text).alias("text"))
-    weights = inverse_frequencies(texts)
     rounds = max(1, -(-items.count() // SPACE_PASSAGES))
     found = []
     for part in range(rounds):
         chosen = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(rounds)) == part)
         passages = read_passages([tuple(r) for r in chosen.collect()])
         if passages:
-            space = latent_space(docs.sparkSession, passages, weights)
-            found.append(_search(texts, passages, space, weights, cosine, verbatim, paraphrase))
+            found.append(_search(texts, passages, *latent_space(docs.sparkSession, passages), cosine, verbatim, paraphrase))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, cosine double, common double")
     pairs = reduce(DataFrame.unionByName, found)
     return pairs.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("common").alias("common"))
 
 
-def _search(texts: DataFrame, passages: list[Passage], space: LatentSpace, weights: np.ndarray, cosine: float, verbatim: float, paraphrase: float) -> DataFrame:
+class Windows:
+    """Where words of the vocabulary enter and leave windows that move over a block."""
+
+    def __init__(self, words: Words, vocabulary: np.ndarray):
+        at = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
+        places = np.flatnonzero(vocabulary[at] == words.hashes)
+        steps = -(-words.counts // STRIDE)
+        # Windows begin at steps, which are numbered through the block.
+        self.first = np.concatenate([[0], np.cumsum(steps)])
+        self.begin = words.first[np.repeat(np.arange(len(steps)), steps)] + STRIDE * (np.arange(self.first[-1]) - np.repeat(self.first[:-1], steps))
+        self.term, doc = at[places], words.doc[places]
+        self.start = self.first[doc]
+        self.step = self.start + words.place[places] // STRIDE
+        # Steps to the same word before and after it in the document.
+        order = np.argsort(doc * len(vocabulary) + self.term, kind="stable")
+        gap = np.diff(self.step[order])
+        gap[(np.diff(self.term[order]) != 0) | (np.diff(doc[order]) != 0)] = np.iinfo(np.int64).max
+        self.before, self.after = np.full((2, len(order)), np.iinfo(np.int64).max)
+        self.before[order[1:]], self.after[order[:-1]] = gap, gap
+
+    def closeness(self, size: int, near: np.ndarray) -> np.ndarray:
+        """For windows of ``size`` steps, the sums of ``near`` over their distinct words."""
+        change = np.zeros((self.first[-1] + 1, near.shape[1]), np.float32)
+        enter, leave = np.flatnonzero(self.before >= size), np.flatnonzero(self.after >= size)
+        for chosen, to, sign in (enter, np.maximum(self.step[enter] - size + 1, self.start[enter]), 1), (leave, self.step[leave] + 1, -1):
+            if len(chosen):
+                fresh = np.flatnonzero(np.diff(to, prepend=-1))
+                change[to[fresh]] += sign * np.add.reduceat(near[self.term[chosen]], fresh, axis=0)
+        return np.cumsum(change[:-1], axis=0)
+
+
+def _search(texts: DataFrame, passages: list[Passage], vocabulary: np.ndarray, near: np.ndarray, cosine: float, verbatim: float, paraphrase: float) -> DataFrame:
+    # Passages of about one length share their windows, which hold any stretch of twice that length.
+    groups: dict[int, list[int]] = {}
+    for number, p in enumerate(passages):
+        groups.setdefault(-(-2 * len(p.words) // STRIDE) + 1, []).append(number)
+    parts = [(size, g[a:a + GROUP]) for size, g in groups.items() for a in range(0, len(g), GROUP)]
     # Plain arrays, so that executors can read them without this package.
-    fields = [(p.item_id, p.words, p.answer) for p in passages], (space.vocabulary, space.projection, space.passages), weights
+    fields = list(zip([(p.item_id, p.words, p.answer) for p in passages], rarity(passages))), vocabulary, [(size, g, np.ascontiguousarray(near[:, g])) for size, g in parts]
     shared = texts.sparkSession.sparkContext.broadcast(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages, space, weights = [Passage(*p) for p in shared.value[0]], LatentSpace(*shared.value[1]), shared.value[2]
-        known = np.zeros(1 << BUCKET_BITS, bool)
-        known[_bucket(space.vocabulary)] = True
+        passages, vocabulary, parts = [(Passage(*p), weights) for p, weights in shared.value[0]], *shared.value[1:]
         for ids, words in _blocks(batches):
-            buckets = _bucket(words.hashes)
-            term = np.full(len(buckets), -1)
-            maybe = np.flatnonzero(known[buckets])
-            at = np.minimum(np.searchsorted(space.vocabulary, words.hashes[maybe]), len(space.vocabulary) - 1)
-            same = space.vocabulary[at] == words.hashes[maybe]
-            term[maybe[same]] = at[same]
-            weight = weights[buckets].astype(np.float64) ** 2
-            mass = lambda w: np.concatenate([[0.0], np.cumsum(w)])
-            everything, ours = mass(weight), mass(np.where(term >= 0, weight, 0))
-            begin = np.flatnonzero(words.place % STRIDE == 0)
-            end = np.minimum(begin + WINDOW, words.first[words.doc[begin] + 1])
-            norm = everything[end] - everything[begin]
-            # No passage is closer to a window than the part of it that lies in the vocabulary.
-            near = (ours[end] - ours[begin] >= cosine ** 2 * norm) & (norm > 0)
-            begin, end, norm = begin[near], end[near], np.sqrt(norm[near])
+            windows = Windows(words, vocabulary)
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for a in range(0, len(begin), 1000):
-                part = slice(a, a + 1000)
-                latent = np.zeros((len(begin[part]), space.projection.shape[1]), np.float32)
-                for k in range(WINDOW):
-                    words_at = np.where(begin[part] + k < end[part], term[np.minimum(begin[part] + k, len(term) - 1)], -1)
-                    hit = np.flatnonzero(words_at >= 0)
-                    latent[hit] += space.projection[words_at[hit]]
-                close = latent @ space.passages.T / norm[part, None]
-                for w, p in zip(*(i.tolist() for i in np.nonzero(close >= cosine))):
-                    _verify(words, int(begin[a + w]), int(end[a + w]), p, passages[p], float(close[w, p]), verbatim, paraphrase, best)
-            rows = [(ids[d], passages[p].item_id, *scores) for (d, p), scores in best.items()]
+            for size, numbers, near in parts:
+                # Fewer words than this can't pass the comparison. Closeness is exact but for rounding.
+                least = np.array([min(verbatim, paraphrase) * len(passages[p][0].words) for p in numbers], np.float32) - 0.25
+                for w, p in zip(*(i.tolist() for i in np.nonzero(windows.closeness(size, near) >= least))):
+                    begin = int(windows.begin[w])
+                    _verify(words, begin, begin + size * STRIDE, numbers[p], *passages[numbers[p]], cosine, verbatim, paraphrase, best)
+            rows = [(ids[d], passages[p][0].item_id, *scores) for (d, p), scores in best.items()]
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)], names=["doc_id", "item_id", "cosine", "common"])
 
     return texts.mapInArrow(run, "doc_id long, item_id long, cosine double, common double")
 
 
-def _verify(words: Words, begin: int, end: int, number: int, passage: Passage, close: float, verbatim: float, paraphrase: float, best: dict) -> None:
-    """Compare a passage with the words around a window; keep the pair if it is there."""
+def _verify(
+    words: Words, begin: int, end: int, number: int, passage: Passage, weights: np.ndarray,
+    cosine: float, verbatim: float, paraphrase: float, best: dict,
+) -> None:
+    """Compare a passage with the words of a window; keep the pair if it is there."""
     doc, size = int(words.doc[begin]), len(passage.words)
-    if best.get((doc, number), (0, 0))[1] == 1:
-        return
-    region = words.hashes[max(int(words.first[doc]), begin - size):min(int(words.first[doc + 1]), end + size)].tolist()
-    there = set(region)
-    if sum(word in there for word in passage.words.tolist()) < paraphrase * size:
+    before = best.get((doc, number), (0.0, 0.0))
+    if before[1] == 1:
         return
+    region = words.hashes[begin:min(int(words.first[doc + 1]), end)].tolist()
     common = common_words(passage.words, region) / size
+    if common < min(verbatim, paraphrase):
+        return
+    there = set(region)
+    close = float(np.sqrt(weights[[word in there for word in passage.words.tolist()]].sum() / weights.sum()))
     if common < verbatim:
         answer = passage.words[size - passage.answer:]
-        if common < paraphrase or common_words(answer, region) < verbatim * len(answer):
+        if close < cosine or common_words(answer, region) < verbatim * len(answer):
             return
-    before = best.get((doc, number), (0.0, 0.0))
     best[doc, number] = (max(before[0], close), max(before[1], common))
 
 

@@ -71,6 +71,16 @@ def test_benchmark_leaks(spark):
     assert kept.count() == len(rows) and kept.columns == documents(spark).columns
 
 
+def test_benchmark_leak_in_a_third_of_all_documents(spark):
+    """An item that many documents copy, each between rare words of its own."""
+    item, other = words(70, 16), words(71, 30)
+    rare = lambda seed, n: " ".join(f"{random.Random(seed * 100 + k).getrandbits(60):x}" for k in range(n))
+    rows = {i: rare(i, 45 + i % 16) + " " + (item if i % 3 == 0 else rare(i + 1000, 16)) + " " + rare(i + 2000, 50) for i in range(300)}
+    items = spark.createDataFrame([(1, item), (2, other)], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, rows), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(0, 300, 3)}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(50):
