@@ -12,6 +12,11 @@ that share a core but differ, at the borders of copied passages, go into the dic
 There, suffixes are sorted and equal neighbours over ``length`` bytes are repeats. Phrases
 with the same core meet in one group, so the suffix order of each group is a part of
 the order of the whole corpus and no step has to hold more than one group.
+
+A passage that very many documents have after different text gives as many different
+phrases with one core. Such a crowded core isn't sorted: each string of its phrases is
+compared by a hash of its own, so that the strings spread over all groups and a block sends
+those that its documents share only once.
 """
 
 from __future__ import annotations
@@ -24,7 +29,9 @@ from centrum.llm.blocks import Block, Keys, search
 from centrum.llm.passages import mixed
 
 GRAM = 8
-REPEATED, CONTESTED = 1, 2
+REPEATED, CONTESTED, CROWDED = 1, 2, 4
+# A core is crowded if it has more different phrases than this in one block, or in all blocks.
+BLOCK_PHRASES, ALL_PHRASES = 8, 1000
 
 
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
@@ -81,6 +88,44 @@ class Phrases:
         self.kind[order] = np.cumsum(fresh) - 1
         self.sample = order[fresh]
         self.times = np.bincount(self.kind, minlength=len(self.sample))
+        # A core that is crowded in this block is sent once, any other with each of its phrases.
+        _, begin, sizes = np.unique(self.cores[self.sample], return_index=True, return_counts=True)
+        self.crowded = np.repeat(sizes > BLOCK_PHRASES, sizes)
+        self.sent = ~self.crowded
+        self.sent[begin] = True
+
+
+class Contested:
+    """What a block asks about the phrases that share a core but differ.
+
+    ``phrases`` are the distinct ones to be sorted, ``crowd`` those with a crowded core, whose
+    strings have the hashes ``strings``; ``place`` tells which of them each string start has."""
+
+    def __init__(self, block: Block, phrases: Phrases, flags: np.ndarray, length: int):
+        import xxhash
+
+        digest, data = xxhash.xxh3_64_intdigest, block.data
+        flags = flags[np.cumsum(phrases.sent) - 1]
+        self.repeated = (flags & REPEATED) > 0
+        self.phrases, self.crowd = np.flatnonzero(flags & CONTESTED), np.flatnonzero(flags & CROWDED)
+        starts = phrases.last[phrases.sample] - phrases.first[phrases.sample] + 1
+        first = phrases.first[phrases.sample[self.crowd]].tolist()
+        hashes = np.array([digest(data[s:s + length]) for a, n in zip(first, starts[self.crowd].tolist()) for s in range(a, a + n)], np.uint64)
+        self.strings, self.place = np.unique(hashes, return_inverse=True)
+        self.times = np.bincount(self.place, np.repeat(phrases.times[self.crowd], starts[self.crowd]), minlength=len(self.strings))
+        self.keys = np.concatenate([phrases.cores[phrases.sample[self.phrases]], self.strings])
+        self.order = np.argsort(self.keys, kind="stable")
+        self.starts = starts
+
+    def answers(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One byte for each string start of each phrase, and where those of a phrase begin (-1: none)."""
+        sizes = np.concatenate([self.starts[self.phrases], np.ones(len(self.strings), np.int64)])
+        at = np.empty(len(sizes), np.int64)
+        at[self.order] = np.cumsum(sizes[self.order]) - sizes[self.order]
+        begin = np.full(len(self.starts), -1)
+        begin[self.phrases] = at[:len(self.phrases)]
+        begin[self.crowd] = len(found) + np.cumsum(self.starts[self.crowd]) - self.starts[self.crowd]
+        return np.concatenate([found, found[at[len(self.phrases):][self.place]]]), begin
 
 
 def repeated_strings(docs: DataFrame, length: int = 400, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -96,39 +141,44 @@ def repeated_strings(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
 
     def first(block: Block) -> Keys:
         phrases = Phrases(block, length)
-        keys, wholes = phrases.cores[phrases.sample], phrases.wholes[phrases.sample].view(np.int64)
-        # One key can have several phrases, each with a number for whether it came twice.
-        return Keys(keys, wholes, [b"\1" if n > 1 else b"\0" for n in phrases.times])
+        sample = phrases.sample[phrases.sent]
+        # One key can have several phrases, each with a number for whether it came twice or is crowded.
+        marks = np.where(phrases.crowded, 2, phrases.times > 1)[phrases.sent]
+        return Keys(phrases.cores[sample], phrases.wholes[sample].view(np.int64), [bytes([m]) for m in marks.tolist()])
 
     def compare_phrases(keys: list, extra: list, data: list) -> list[np.ndarray]:
         cores, wholes = np.concatenate(keys), np.concatenate(extra)
-        twice = np.frombuffer(b"".join(data), np.uint8)
+        marks = np.frombuffer(b"".join(data), np.uint8)
         order = np.lexsort((wholes, cores))
         new_core = np.ones(len(order), bool)
         new_core[1:] = np.diff(cores[order]) != 0
         new = new_core.copy()
         new[1:] |= np.diff(wholes[order]) != 0
         group, kind = np.cumsum(new_core) - 1, np.cumsum(new) - 1
-        times = np.bincount(kind, 1 + twice[order])
+        times = np.bincount(kind, 1 + marks[order])
         kinds = np.bincount(group[new])
+        crowded = (kinds > ALL_PHRASES) | (np.bincount(group, marks[order] == 2) > 0)
         flags = np.empty(len(order), np.uint8)
         # Of a phrase that is repeated as a whole, one sample is enough for the others to meet.
         sample = new | (times[kind] == 1)
-        flags[order] = np.where(times[kind] > 1, REPEATED, 0) | np.where((kinds[group] > 1) & sample, CONTESTED, 0)
+        settled = np.where(times[kind] > 1, REPEATED, 0) | np.where((kinds[group] > 1) & sample, CONTESTED, 0)
+        flags[order] = np.where(crowded[group], CROWDED, settled)
         return np.split(flags, np.cumsum([len(k) for k in keys])[:-1])
 
-    def contested(phrases: Phrases, flags: np.ndarray) -> np.ndarray:
-        return phrases.sample[(flags & CONTESTED) > 0]
-
     def second(block: Block, flags: np.ndarray) -> Keys:
         phrases = Phrases(block, length)
-        chosen = contested(phrases, flags)
+        asked = Contested(block, phrases, flags, length)
+        chosen = phrases.sample[asked.phrases]
         strings = [block.data[a:b + length] for a, b in zip(phrases.first[chosen].tolist(), phrases.last[chosen].tolist())]
-        return Keys(phrases.cores[chosen], np.array([len(s) for s in strings], np.int64), strings)
+        # Single strings go as their hash alone: size 0, or -1 if the block has the string twice.
+        sizes = np.concatenate([np.array([len(s) for s in strings], np.int64), -(asked.times > 1).astype(np.int64)])
+        strings += [b""] * len(asked.strings)
+        return Keys(asked.keys[asked.order], sizes[asked.order], [strings[i] for i in asked.order.tolist()])
 
     def compare_suffixes(keys: list, extra: list, data: list) -> list[np.ndarray]:
         """One byte for each string start of each phrase: whether another phrase has it."""
-        strings = [whole[b - n:b] for whole, sizes in zip(data, extra) for n, b in zip(sizes.tolist(), np.cumsum(sizes).tolist())]
+        texts = [sizes[sizes > 0] for sizes in extra]
+        strings = [whole[b - n:b] for whole, sizes in zip(data, texts) for n, b in zip(sizes.tolist(), np.cumsum(sizes).tolist())]
         distinct = {s: None for s in strings}
         places, at = {}, 0
         for s in distinct:
@@ -141,19 +191,28 @@ def repeated_strings(docs: DataFrame, length: int = 400, doc_id: str = "doc_id",
         times = np.bincount(ranks[real].astype(np.int64), minlength=int(ranks.max(initial=0)) + 1)
         repeated = (times[ranks.astype(np.int64)] > 1).astype(np.uint8)
         found = iter(repeated[slice(*places[s])] for s in strings)
-        return [np.concatenate([next(found) for _ in sizes]) for sizes in extra]
+        hashes, place = np.unique(np.concatenate([k[e <= 0] for k, e in zip(keys, extra)]), return_inverse=True)
+        seen = np.bincount(place, 1 - np.concatenate([e[e <= 0] for e in extra]), minlength=len(hashes))
+        single = np.split((seen > 1)[place], np.cumsum([np.count_nonzero(e <= 0) for e in extra])[:-1])
+        answers = []
+        for sizes, own in zip(extra, single):
+            starts = np.where(sizes > 0, sizes - length + 1, 1)
+            answer = np.empty(starts.sum(), np.uint8)
+            is_text = np.repeat(sizes > 0, starts)
+            answer[~is_text] = own
+            if is_text.any():
+                answer[is_text] = np.concatenate([next(found) for _ in range(np.count_nonzero(sizes > 0))])
+            answers.append(answer)
+        return answers
 
     def finish(block: Block, flags: np.ndarray, suffixes: np.ndarray) -> pa.RecordBatch:
         phrases = Phrases(block, length)
+        asked = Contested(block, phrases, flags, length)
         covered = np.zeros(len(block.data) + 1, np.int64)
-        whole = (flags[phrases.kind] & REPEATED) > 0
+        whole = asked.repeated[phrases.kind]
         np.add.at(covered, phrases.first[whole], 1)
         np.add.at(covered, phrases.last[whole] + length, -1)
-        # Answers about contested phrases follow each other in the order they were sent.
-        chosen = contested(phrases, flags)
-        sizes = phrases.last[chosen] - phrases.first[chosen] + 1
-        begin = np.full(len(phrases.sample), -1)
-        begin[phrases.kind[chosen]] = np.cumsum(sizes) - sizes
+        suffixes, begin = asked.answers(suffixes)
         for p in np.flatnonzero((begin[phrases.kind] >= 0) & ~whole).tolist():
             a, b, at = phrases.first[p], phrases.last[p], begin[phrases.kind[p]]
             hits = a + np.flatnonzero(suffixes[at:at + b - a + 1])

@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from centrum.llm import exact, passages, repeats, simhash
+from centrum.llm.blocks import Block
 from centrum.llm.components import components
-from tests.llm.corpus import documents, empty, texts
+from tests.llm.corpus import documents, empty, texts, words
 
 
 def lower(text: str | None) -> bytes:
@@ -98,9 +100,8 @@ def test_repeated_windows(spark):
     assert found == want and sum(n for _, n, _ in want.values()) > 500
 
 
-@pytest.mark.parametrize("length", [40, 400])
-def test_repeated_strings(spark, length):
-    rows = {i: t for i, t in texts().items() if i != 43}
+def without_repeats(rows, length):
+    """Size, number of removed bytes and remaining bytes of each text."""
     times = Counter(t.encode()[at:at + length] for t in rows.values() if t for at in range(len(t.encode()) - length + 1))
     want = {}
     for i, text in rows.items():
@@ -110,10 +111,49 @@ def test_repeated_strings(spark, length):
             if times[data[at:at + length]] > 1:
                 gone[at:at + length] = b"\1" * length
         want[i] = (len(data), sum(gone), bytes(b for b, g in zip(data, gone) if not g))
-    found = {}
-    for r in repeats.repeated_strings(documents(spark, rows), length).collect():
-        found[r["doc_id"]] = (r["n_bytes"], sum(s["stop"] - s["start"] for s in r["spans"]), bytes(r["kept"]))
-    assert found == want and sum(n for _, n, _ in want.values()) > 1000
+    assert sum(n for _, n, _ in want.values()) > 1000
+    return want
+
+
+def removed(rows):
+    return {r["doc_id"]: (r["n_bytes"], sum(s["stop"] - s["start"] for s in r["spans"]), bytes(r["kept"])) for r in rows}
+
+
+@pytest.mark.parametrize("length", [40, 400])
+def test_repeated_strings(spark, length):
+    rows = {i: t for i, t in texts().items() if i != 43}
+    assert removed(repeats.repeated_strings(documents(spark, rows), length).collect()) == without_repeats(rows, length)
+
+
+@pytest.mark.parametrize("per_block, limit", [(90, "BLOCK_PHRASES"), (5, "ALL_PHRASES")])
+def test_passage_that_many_documents_have_after_different_texts(monkeypatch, per_block, limit):
+    """No group has to sort strings of all documents that share a passage."""
+    shared = words(1, 60)
+    rows = {i: words(500 + i, 20 + i % 7) + shared + words(900 + i, 20) for i in range(180)}
+    rows |= {200: rows[3], 201: rows[4][30:], 202: shared[50:] + shared, 203: None, 204: rows[179]}
+    sent = Counter()
+
+    def search(docs, doc_id, text, first, judge_first, second, judge_second, finish, schema):
+        """Both rounds in this process, all keys in one group."""
+        parts = [list(docs.items())[a:a + per_block] for a in range(0, len(docs), per_block)]
+        data = [[(t or "").encode() for _, t in part] for part in parts]
+        blocks = [Block([i for i, _ in part], np.cumsum([0, *map(len, d)]), b"".join(d)) for part, d in zip(parts, data)]
+        answers = [[] for _ in blocks]
+        for ask, judge in (first, judge_first), (second, judge_second):
+            asked = [ask(block, *known) for block, known in zip(blocks, answers)]
+            assert all((np.sort(a.keys) == a.keys).all() for a in asked)
+            if ask is second:
+                for a in asked:
+                    for key, string in zip(a.keys.tolist(), a.data):
+                        sent[key] += len(string)
+            for known, flags in zip(answers, judge([a.keys for a in asked], [a.extra for a in asked], [b"".join(a.data) for a in asked])):
+                known.append(flags.astype(np.uint8))
+        return [row for block, known in zip(blocks, answers) for row in finish(block, *known).to_pylist()]
+
+    monkeypatch.setattr(repeats, "search", search)
+    monkeypatch.setattr(repeats, limit, 8, raising=False)
+    assert removed(repeats.repeated_strings(rows, 40)) == without_repeats(rows, 40)
+    assert max(sent.values()) < 20 * 60
 
 
 def test_empty_tables(spark):
