@@ -62,25 +62,32 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Words]]:
 
 @dataclass
 class Passage:
-    """Part of a benchmark item: word hashes, and how many words at its end are the answer."""
+    """An item of the benchmark or a part of it, with the item's answer, both as word hashes."""
 
     item_id: int | None
     words: np.ndarray
-    answer: int
+    answer: np.ndarray
+    partial: bool
+
+
+def _hashes(text: str) -> np.ndarray:
+    data = text.lower().encode("utf-8", "surrogatepass")
+    return Words(Block([None], np.array([0, len(data)]), data), BETWEEN).hashes
 
 
 def read_passages(items: list[tuple[int | None, str]]) -> list[Passage]:
     """Cut items into passages of at most ``PASSAGE_WORDS`` words of even length.
 
+    Each has the answer of the whole item, of a longer last sentence its last ``PASSAGE_WORDS`` words.
     Passages of fewer than ``LEAST_WORDS`` words are left out: clean texts have such runs."""
     found = []
     for item_id, text in items:
-        hashes = lambda t: Words(Block([None], np.array([0, len(t)]), t), BETWEEN).hashes
-        words = hashes(text.lower().encode("utf-8", "surrogatepass"))
-        answer = len(hashes(re.split(r"(?<=[.!?])\s+", text.strip())[-1].lower().encode("utf-8", "surrogatepass")))
+        words = _hashes(text)
+        sentences = map(_hashes, reversed(re.split(r"(?<=[.!?])\s+", text.strip())))
+        answer = next((s for s in sentences if len(s)), words)[-PASSAGE_WORDS:]
         for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS) or 1):
             if len(part) >= LEAST_WORDS:
-                found.append(Passage(item_id, part, min(len(part), answer)))
+                found.append(Passage(item_id, part, answer, len(part) < len(words)))
     return found
 
 
@@ -203,7 +210,7 @@ def _search(texts: DataFrame, passages: list[Passage], vocabulary: np.ndarray, n
         groups.setdefault(-(-2 * len(p.words) // STRIDE) + 1, []).append(number)
     parts = [(size, g[a:a + GROUP]) for size, g in groups.items() for a in range(0, len(g), GROUP)]
     # Plain arrays, so that executors can read them without this package.
-    fields = list(zip([(p.item_id, p.words, p.answer) for p in passages], rarity(passages))), vocabulary, [(size, g, np.ascontiguousarray(near[:, g])) for size, g in parts]
+    fields = list(zip([(p.item_id, p.words, p.answer, p.partial) for p in passages], rarity(passages))), vocabulary, [(size, g, np.ascontiguousarray(near[:, g])) for size, g in parts]
     shared = texts.sparkSession.sparkContext.broadcast(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,8 +247,12 @@ def _verify(
     there = set(region)
     close = float(np.sqrt(weights[[word in there for word in passage.words.tolist()]].sum() / weights.sum()))
     if common < verbatim:
-        answer = passage.words[size - passage.answer:]
-        if close < cosine or common_words(answer, region) < verbatim * len(answer):
+        if close < cosine:
+            return
+        # The answer of a longer item may be far from this part of it.
+        text = words.hashes[words.first[doc]:words.first[doc + 1]].tolist() if passage.partial else region
+        step = len(passage.answer) if passage.partial else len(text)
+        if all(common_words(passage.answer, text[a:a + 3 * step]) < verbatim * len(passage.answer) for a in range(0, len(text), step)):
             return
     best[doc, number] = (max(before[0], close), max(before[1], common))
 

@@ -81,6 +81,15 @@ def test_benchmark_leak_in_a_third_of_all_documents(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(0, 300, 3)}
 
 
+def test_answer_of_a_long_item_far_from_its_paraphrase(spark):
+    question, answer = words(80, 110).split(), words(81, 8)
+    edited = " ".join(w for i, w in enumerate(question[:59]) if i % 3)
+    rows = {1: edited + " " + words(82, 400) + " " + answer + " " + words(83, 50), 2: edited + " " + words(84, 400)}
+    items = spark.createDataFrame([(5, " ".join(question) + "? " + answer)], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, rows), items).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 5)]
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(50):
