@@ -17,7 +17,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,17 @@ def read_passages(items: list[tuple[int | None, str]]) -> list[Passage]:
     return found
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of ids and texts, a batch for each text."""
+    for batch in batches:
+        for key, text in zip(*batch.columns):
+            found = read_passages([(key.as_py(), text.as_py())])
+            columns = [
+                pa.array([p.item_id for p in found], pa.int64()), pa.array([p.words.tobytes() for p in found], pa.binary()),
+                pa.array([p.answer.tobytes() for p in found], pa.binary()), pa.array([p.partial for p in found], pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=["item_id", "words", "answer", "partial"])
+
+
 def rarity(passages: list[Passage]) -> list[np.ndarray]:
     """A weight for each word of each passage, by the number of passages that have the word."""
     words, times = np.unique(np.concatenate([np.unique(p.words) for p in passages]), return_counts=True)
@@ -131,11 +143,18 @@ def latent_space(spark, passages: list[Passage], rounds: int = 2) -> tuple[np.nd
     return vocabulary, projection @ (matrix @ projection).T
 
 
-def common_words(passage: np.ndarray, region: list[int]) -> int:
-    """Length of the longest common subsequence, by bit-parallel dynamic programming."""
+@lru_cache(4 * SPACE_PASSAGES)
+def _places(passage: bytes, kind: np.dtype) -> dict[int, int]:
+    """For each word of a passage, a number with the bits of its places set."""
     places: dict[int, int] = {}
-    for i, word in enumerate(passage.tolist()):
+    for i, word in enumerate(np.frombuffer(passage, kind).tolist()):
         places[word] = places.get(word, 0) | 1 << i
+    return places
+
+
+def common_words(passage: np.ndarray, region: list[int]) -> int:
+    """Length of the longest common subsequence, by bit-parallel dynamic programming."""
+    places = _places(passage.tobytes(), passage.dtype)
     full = (1 << len(passage)) - 1
     rows = full
     for word in region:
@@ -159,13 +178,11 @@ def contaminated(
     stays null. An empty corpus or benchmark gives no rows."""
     texts = docs.select(F.col(doc_id).cast("long"), whole_text(text))
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), whole_text(item_text).alias("text"))
-    rounds = max(1, -(-items.count() // SPACE_PASSAGES))
     found = []
-    for part in range(rounds):
-        chosen = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(rounds)) == part)
-        passages = read_passages([tuple(r) for r in chosen.collect()])
-        if passages:
-            found.append(_search(texts, passages, *latent_space(docs.sparkSession, passages), cosine, verbatim, paraphrase))
+    rows = items.mapInArrow(_cut, "item_id long, words binary, answer binary, partial boolean").toLocalIterator()
+    while chosen := list(islice(rows, SPACE_PASSAGES)):
+        passages = [Passage(r[0], np.frombuffer(r[1], np.uint64), np.frombuffer(r[2], np.uint64), r[3]) for r in chosen]
+        found.append(_search(texts, passages, *latent_space(docs.sparkSession, passages), cosine, verbatim, paraphrase))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, cosine double, common double")
     pairs = reduce(DataFrame.unionByName, found)
@@ -193,24 +210,33 @@ class Windows:
         self.before[order[1:]], self.after[order[:-1]] = gap, gap
 
     def closeness(self, size: int, near: np.ndarray) -> np.ndarray:
-        """For windows of ``size`` steps, the sums of ``near`` over their distinct words."""
-        change = np.zeros((self.first[-1] + 1, near.shape[1]), np.float32)
+        """For windows of ``size`` steps, the sums of ``near`` over their distinct words.
+
+        They are at most the words of a passage. Larger sums on the way wrap around and back."""
+        change = np.zeros((self.first[-1] + 1, near.shape[1]), np.int8)
         enter, leave = np.flatnonzero(self.before >= size), np.flatnonzero(self.after >= size)
         for chosen, to, sign in (enter, np.maximum(self.step[enter] - size + 1, self.start[enter]), 1), (leave, self.step[leave] + 1, -1):
             if len(chosen):
                 fresh = np.flatnonzero(np.diff(to, prepend=-1))
-                change[to[fresh]] += sign * np.add.reduceat(near[self.term[chosen]], fresh, axis=0)
-        return np.cumsum(change[:-1], axis=0)
+                # Words that enter or leave at one step are distinct, so no sum overflows into the next byte.
+                change[to[fresh]] += sign * np.add.reduceat(near.view(np.uint64).take(self.term[chosen], axis=0), fresh, axis=0).view(np.int8)
+        return np.cumsum(change[:-1], axis=0, dtype=np.int8)
+
+
+def _steps(size: int) -> int:
+    """Steps of a window that holds any stretch of twice ``size`` words."""
+    return -(-2 * size // STRIDE) + 1
 
 
 def _search(texts: DataFrame, passages: list[Passage], vocabulary: np.ndarray, near: np.ndarray, cosine: float, verbatim: float, paraphrase: float) -> DataFrame:
-    # Passages of about one length share their windows, which hold any stretch of twice that length.
+    # Passages of about one length share their windows, which are as long as the longest needs.
     groups: dict[int, list[int]] = {}
     for number, p in enumerate(passages):
-        groups.setdefault(-(-2 * len(p.words) // STRIDE) + 1, []).append(number)
+        groups.setdefault(-(-len(p.words) // STRIDE) * 2 + 1, []).append(number)
     parts = [(size, g[a:a + GROUP]) for size, g in groups.items() for a in range(0, len(g), GROUP)]
+    # Closeness is a number of words, so rounding it takes away the error of the decomposition.
     # Plain arrays, so that executors can read them without this package.
-    fields = list(zip([(p.item_id, p.words, p.answer, p.partial) for p in passages], rarity(passages))), vocabulary, [(size, g, np.ascontiguousarray(near[:, g])) for size, g in parts]
+    fields = list(zip([(p.item_id, p.words, p.answer, p.partial) for p in passages], rarity(passages))), vocabulary, [(size, g, np.pad(np.rint(near[:, g]).astype(np.int8), ((0, 0), (0, -len(g) % 8))).copy("C")) for size, g in parts]
     shared = texts.sparkSession.sparkContext.broadcast(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,11 +245,11 @@ def _search(texts: DataFrame, passages: list[Passage], vocabulary: np.ndarray, n
             windows = Windows(words, vocabulary)
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for size, numbers, near in parts:
-                # Fewer words than this can't pass the comparison. Closeness is exact but for rounding.
-                least = np.array([min(verbatim, paraphrase) * len(passages[p][0].words) for p in numbers], np.float32) - 0.25
-                for w, p in zip(*(i.tolist() for i in np.nonzero(windows.closeness(size, near) >= least))):
+                # Fewer words than this can't pass the comparison.
+                least = np.ceil([min(verbatim, paraphrase) * len(passages[p][0].words) - 1e-9 for p in numbers]).astype(np.int8)
+                for w, p in zip(*(i.tolist() for i in np.nonzero(windows.closeness(size, near)[:, :len(numbers)] >= least))):
                     begin = int(windows.begin[w])
-                    _verify(words, begin, begin + size * STRIDE, numbers[p], *passages[numbers[p]], cosine, verbatim, paraphrase, best)
+                    _verify(words, begin, begin + _steps(len(passages[numbers[p]][0].words)) * STRIDE, numbers[p], *passages[numbers[p]], cosine, verbatim, paraphrase, best)
             rows = [(ids[d], passages[p][0].item_id, *scores) for (d, p), scores in best.items()]
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)], names=["doc_id", "item_id", "cosine", "common"])

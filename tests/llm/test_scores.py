@@ -90,6 +90,18 @@ def test_answer_of_a_long_item_far_from_its_paraphrase(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 5)]
 
 
+def test_latent_space_holds_few_passages_of_long_items(spark, monkeypatch):
+    sizes, build = [], decontamination.latent_space
+    monkeypatch.setattr(decontamination, "SPACE_PASSAGES", 4)
+    monkeypatch.setattr(decontamination, "latent_space", lambda spark, passages, *more: sizes.append(len(passages)) or build(spark, passages, *more))
+    long = words(90, 600)
+    items = spark.createDataFrame([(1, long), (2, words(91, 20))], "item_id long, text string")
+    rows = {1: " ".join(long.split()[540:]), 2: words(92, 90), 3: words(91, 20)}
+    found = decontamination.contaminated(documents(spark, rows), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (3, 2)}
+    assert sum(sizes) == 11 and max(sizes) <= 4
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(50):
