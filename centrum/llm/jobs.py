@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm import decontamination, exact, packing, passages, quality, repeats, simhash, toxicity, warc
+from centrum.llm import (
+    articles, decontamination, exact, importance, lexical, packing, passages, quality, repeats, simhash, toxicity, warc,
+)
 from centrum.llm.labels import fold
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -87,3 +89,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = articles.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is among the quarter drawn by it."""
+    ranked = importance.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
