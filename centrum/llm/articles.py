@@ -109,7 +109,7 @@ class LineReader(HTMLParser):
         for name, value in attributes:
             if name in ("class", "id", "role") and value:
                 for label in value.split():
-                    parts = [part.lower() for part in NAME_PART.findall(label)]
+                    parts = [label.lower(), *(part.lower() for part in NAME_PART.findall(label))]
                     named = not ASIDE_NAMES.isdisjoint(parts) or inside.place < 2 and not HEADER_NAMES.isdisjoint(parts)
                     if named and ABOUT_PAGE.isdisjoint(parts):
                         return True
@@ -173,8 +173,13 @@ def split_level(values: np.ndarray) -> float:
 
 def main_text(html: str | None) -> str:
     """The main text of one page."""
+    html = html or ""
+    # A page cut off within a tag ends before it.
+    last = html.rfind("<")
+    if last > html.rfind(">") and (html[last + 1:last + 2].isalpha() or html[last + 1:last + 2] == "/"):
+        html = html[:last]
     reader = LineReader()
-    reader.feed(html or "")
+    reader.feed(html)
     reader.close()
     reader.end_line()
     place = max((line.place for line in reader.lines), default=0)
