@@ -1,10 +1,10 @@
 """The main text of web pages.
 
 A page is read once by the standard library's event parser. Its text is cut into lines at
-block elements, and each line gets a text-to-tag ratio: prose has many characters per tag, menus
-and link lists few. The ratios are smoothed with a Gaussian along the page and split into a low
+block elements, and each line gets a text-to-tag ratio: prose has many characters per tag, and
+text in links doesn't count, so link lists have none. The ratios are smoothed with a Gaussian along the page and split into a low
 and a high cluster. A region, such as an article or a division, is kept whole if its smoothed
-ratio reaches the high cluster anywhere, so short lines amid prose stay.
+ratio reaches the high cluster anywhere, so short lines amid prose stay. Regions of links alone go.
 
 What elements say about themselves comes first: menus, headers, footers, sidebars, notices,
 adverts, forms, scripts and readers' comments never count, and on a page with an article
@@ -65,7 +65,8 @@ SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
 @dataclass
 class Element:
     tag: str
-    aside: bool  # in it, text doesn't count
+    aside: bool  # its text is never part of an article
+    link: bool
     place: int  # 2 inside an article, 1 inside a main element, else 0
     region: int
 
@@ -83,11 +84,11 @@ class LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, 0, 0)]
+        self.open = [Element("", False, False, 0, 0)]
         self.regions = 0
         self.lines: list[Line] = []
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.unlinked = 0
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers aren't needed, so nothing is counted."""
@@ -97,8 +98,8 @@ class LineReader(HTMLParser):
         text = " ".join("".join(self.text).split())
         inside = self.open[-1]
         if text:
-            self.lines.append(Line(text, len(text) / max(1, self.tags), inside.place, inside.region))
-            self.tags = 0
+            self.lines.append(Line(text, self.unlinked / max(1, self.tags), inside.place, inside.region))
+            self.tags = self.unlinked = 0
         self.text = []
 
     def is_aside(self, tag: str, attributes: list[tuple[str, str | None]], inside: Element) -> bool:
@@ -131,7 +132,7 @@ class LineReader(HTMLParser):
         if tag in REGIONS and (place == 0 or place > inside.place):
             self.regions += 1
             region = self.regions
-        self.open.append(Element(tag, inside.aside or self.is_aside(tag, attributes, inside), place, region))
+        self.open.append(Element(tag, inside.aside or self.is_aside(tag, attributes, inside), inside.link or tag == "a", place, region))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         # HTML reads <div/> as an open element.
@@ -146,8 +147,11 @@ class LineReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].aside:
+        inside = self.open[-1]
+        if not inside.aside:
             self.text.append(data)
+            if not inside.link:
+                self.unlinked += len(data.strip())
 
 
 def smooth(ratios: np.ndarray, deviation: float = SMOOTHING) -> np.ndarray:
@@ -189,6 +193,7 @@ def main_text(html: str | None) -> str:
     ratios = smooth(np.array([line.ratio for line in lines]))
     level = split_level(ratios)
     kept = {line.region for line, ratio in zip(lines, ratios) if ratio >= level}
+    kept = kept & {line.region for line in lines if line.ratio > 0} or kept
     return "\n\n".join(line.text for line in lines if line.region in kept)
 
 
