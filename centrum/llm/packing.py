@@ -11,6 +11,8 @@ lengths that need no padding.
 from __future__ import annotations
 
 import base64
+import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,8 @@ from centrum.llm.common import whole_text
 # How byte-level vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# The fast encoder can't split text at blanks as long as a million characters.
+LONG_BLANK = re.compile(r"\s{100000}")
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary()),
@@ -96,14 +100,20 @@ class Windows:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 6, PIECES)], schema=PIECES)
 
 
-def byte_pair_encoder(ranks: bytes):
-    """A function from text to token ids, for a vocabulary of base64 tokens and ranks."""
+def byte_pair_encoder(ranks: bytes, rules):
+    """A function from text to token ids, for a vocabulary of base64 tokens and ranks.
+
+    ``rules()`` gives the same vocabulary in the ``tokenizers`` format, which is only loaded
+    for texts with very long blanks."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
     def encode(text: str) -> list[int]:
+        if len(text) >= 100_000 and LONG_BLANK.search(text):
+            return Tokenizer.from_str(rules()).encode(text, add_special_tokens=False).ids
         return encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
 
     return encode
@@ -116,7 +126,8 @@ def pack(
     """Pack all documents into sequences of ``size`` tokens; one row per piece.
 
     Each document is encoded with the vocabulary in ``ranks_path`` (a file of base64
-    tokens and ranks that the caller can read) and closed by ``end_id``. Columns:
+    tokens and ranks that the caller can read, next to the same vocabulary as ``.json``)
+    and closed by ``end_id``. Columns:
     ``doc_id``; ``start`` and ``ids``, the piece's place in its document and its ids
     as little-endian unsigned 32-bit numbers; ``doc_tokens`` of the document;
     ``sequence_id`` and ``offset``, where it lies. Null or empty texts are their end
@@ -128,9 +139,11 @@ def pack(
         raise ValueError("size must be a power of two and open_windows positive")
     with open(ranks_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as f:
+        rules = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_pair_encoder(ranks.value)
+        encode = byte_pair_encoder(ranks.value, lambda: rules.value)
         windows = Windows(size, open_windows, TaskContext.get().partitionId() << 32)
         for batch in batches:
             for key, value in zip(batch.column(0), batch.column(1)):

@@ -62,6 +62,14 @@ def test_every_token_lies_in_one_piece(spark):
     assert packing.pack(empty(spark), jobs.vocabulary_path()).count() == 0
 
 
+def test_very_long_blanks_are_packed(spark):
+    text = "a" + " " * 1_200_000 + "b"
+    pieces = packing.pack(documents(spark, {1: text, 2: "c"}), jobs.vocabulary_path(), size=1 << 20).filter("doc_id = 1").orderBy("start").collect()
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    wanted = np.array(encoder.encode(text, add_special_tokens=False).ids + [0], "<u4").tobytes()
+    assert b"".join(bytes(r["ids"]) for r in pieces) == wanted
+
+
 def test_archives_read_back(spark):
     pages = documents(spark).withColumn("url", F.when(F.col("doc_id") % 3 > 0, F.concat(F.lit("http://example.com/a\r\nb "), "doc_id")))
     index = warc.write_archives(pages, "doc_id", "url", "text", minimum_bytes=1)
