@@ -1,9 +1,9 @@
 """Nearest-centroid joins.
 
 Points are never shuffled to find their centroid. The centroid sets (one
-ordered array per key, such as a data set or a run) are joined to the points
-with a broadcast hash join on the key, and ``array_min`` over the set picks the
-nearest centroid in the same pass; no point-by-centroid row is ever stored.
+ordered array per key, such as a data set or a run) are broadcast, and each task
+searches them for its own points (``centrum.operators.spatial``); no
+point-by-centroid row is ever stored.
 
 The broadcast side is bounded by a checked entry count. Sets that together
 exceed it are processed in batches, each its own broadcast; a single set larger
@@ -15,11 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from centrum.functions.geometry import CENTROID_ARRAY, euclidean, exact_sq_distance
 from centrum.functions.literal import literal_table
-from centrum.functions.geometry import CENTROID_ARRAY, euclidean, nearest_distance, with_nearest
+from centrum.operators.labelling import make_labels
+from centrum.operators.spatial import CentroidSet
 
 # Most centroid entries (ord, cx, cy) shipped in one broadcast: about 24 MB.
 BROADCAST_LIMIT = 1_000_000
@@ -69,47 +73,43 @@ def label(
     Returns the points with the extra set columns, ``ord``, ``cx``, ``cy`` and
     ``distance``; ties go to the lowest ``ord``.
     """
-    spark = points.sparkSession
     set_cols = [c for c in sets.columns if c not in (*key, "centroids")]
     set_id = list(key) + set_cols
-    sizes = set_sizes(sets, set_id)
-    batches = plan_batches(sizes, limit)
+    batches = plan_batches(set_sizes(sets, set_id), limit)
     split = any(parts > 1 for batch in batches for _, _, parts in batch)
+    schema = T.StructType([*points.schema, *(sets.schema[c] for c in set_cols), *T.StructType.fromDDL("ord int, cx long, cy long, distance double")])
 
     pieces = []
     for batch in batches:
         wanted = _key_filter(set_id, [(k, part) for k, part, _ in batch])
-        part_sets = (
-            sets.withColumn("_part", F.lit(0))
-            if not split
-            else sets.select(
-                *set_id,
-                F.posexplode(_parts(F.col("centroids"), limit)).alias("_part", "centroids"),
-            )
-        )
-        chosen = F.broadcast(part_sets.where(wanted))
-        joined = points.join(chosen, list(key))
-        pieces.append(with_nearest(joined))
-    # Without any centroid set, the join below has no rows but the right columns.
-    labelled = pieces[0] if pieces else with_nearest(points.join(sets, list(key)).withColumn("_part", F.lit(0)))
+        part_sets = sets.select(*set_id, F.posexplode(_parts(F.col("centroids"), limit)).alias("_part", "centroids")).where(wanted)
+        shared = points.sparkSession.sparkContext.broadcast(_kernel_sets(part_sets.drop("_part").toArrow(), key, set_cols))
+        pieces.append(points.mapInArrow(make_labels(shared, key), schema))
+    if not pieces:
+        added = schema.fields[len(points.columns):]
+        return points.where(F.lit(False)).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in added])
+    labelled = pieces[0]
     for more in pieces[1:]:
         labelled = labelled.unionByName(more)
-    labelled = labelled.drop("centroids", "_part")
     if split:
-        others = [c for c in points.columns if c not in point_key]
         # Of the winners of the parts the nearest wins, then the one listed first.
-        rank = F.struct(F.col("_best.d2f"), F.col("_best.ord"))
-        labelled = labelled.where(F.col("_best").isNotNull()).groupBy(*point_key, *set_cols).agg(
-            *[F.any_value(c).alias(c) for c in others], F.min_by("_best", rank).alias("_best")
-        )
-    return labelled.where(F.col("_best").isNotNull()).select(
-        *points.columns,
-        *set_cols,
-        F.col("_best.ord").alias("ord"),
-        F.col("_best.cx").alias("cx"),
-        F.col("_best.cy").alias("cy"),
-        nearest_distance(F.col("_best")).alias("distance"),
-    )
+        exact = exact_sq_distance(F.col("x") - F.col("cx"), F.col("y") - F.col("cy"))
+        rank = F.struct(exact.isNull(), exact, F.col("distance"), F.col("ord"))
+        rest = [c for c in labelled.columns if c not in (*point_key, *set_cols)]
+        labelled = labelled.groupBy(*point_key, *set_cols).agg(F.min_by(F.struct(*rest), rank).alias("_best"))
+        labelled = labelled.select(*point_key, *set_cols, "_best.*").select(*schema.names)
+    return labelled
+
+
+def _kernel_sets(sets: pa.Table, key: Sequence[str], set_cols: Sequence[str]) -> dict[tuple, list]:
+    """Centroid sets by the values of ``key``, as the labelling function takes them."""
+    found: dict[tuple, list] = {}
+    table = sets.combine_chunks()
+    for i in range(len(table)):
+        ord_, cx, cy = (table.column("centroids")[i].values.field(c).to_numpy(zero_copy_only=False) for c in ("ord", "cx", "cy"))
+        extra = {c: pa.array([table.column(c)[i].as_py()], table.schema.field(c).type) for c in set_cols}
+        found.setdefault(tuple(table.column(c)[i].as_py() for c in key), []).append((extra, ord_, CentroidSet(cx, cy)))
+    return found
 
 
 def _parts(centroids: F.Column, limit: int) -> F.Column:

@@ -30,9 +30,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EXACT_DOUBLE = float(2**53)
 
-SUMS_SCHEMA = "run_id string, ord int, sx long, sy long, n long"
-
-
 # Most point-centroid pairs held at once: 32 MB an array, whatever the number of centroids.
 PAIRS = 1 << 22
 
@@ -64,90 +61,6 @@ def nearest_positions(x: np.ndarray, y: np.ndarray, cx: np.ndarray, cy: np.ndarr
     return best
 
 
-def make_partial_sums(sets_broadcast):
-    """Build the ``mapInArrow`` function of one iteration.
-
-    ``sets_broadcast.value`` maps a data set to a list of
-    ``(run_id, cx int64 array, cy int64 array)`` in ord order. Input batches
-    carry ``dataset, x, y, w``; the function adds up its whole partition and
-    emits one partial ``(run_id, ord, sx, sy, n)`` per run and centroid it hit.
-    """
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = sets_broadcast.value
-        totals = {}
-        for batch in batches:
-            datasets = batch.column("dataset").to_numpy(zero_copy_only=False)
-            xs = batch.column("x").to_numpy(zero_copy_only=False).astype(np.int64)
-            ys = batch.column("y").to_numpy(zero_copy_only=False).astype(np.int64)
-            ws = batch.column("w").to_numpy(zero_copy_only=False).astype(np.int64)
-            for ds in np.unique(datasets):
-                rows = np.nonzero(datasets == ds)[0]
-                x, y, w = xs[rows], ys[rows], ws[rows]
-                for run_id, cx, cy in sets.get(ds, ()):
-                    if len(cx) == 0:
-                        continue
-                    pos = nearest_positions(x, y, cx, cy)
-                    k = len(cx)
-                    acc = totals.get(run_id)
-                    if acc is None:
-                        acc = totals[run_id] = np.zeros((3, k), np.int64)
-                    np.add.at(acc[0], pos, w * x)
-                    np.add.at(acc[1], pos, w * y)
-                    np.add.at(acc[2], pos, w)
-        # One output row per run and centroid hit by this task.
-        run_ids, ords, sums = [], [], []
-        for run_id, acc in totals.items():
-            hit = np.nonzero(acc[2])[0]
-            run_ids += [run_id] * len(hit)
-            ords.append(hit.astype(np.int32))
-            sums.append(acc[:, hit])
-        if run_ids:
-            stacked = np.concatenate(sums, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(run_ids, pa.string()),
-                    pa.array(np.concatenate(ords), pa.int32()),
-                    pa.array(stacked[0], pa.int64()),
-                    pa.array(stacked[1], pa.int64()),
-                    pa.array(stacked[2], pa.int64()),
-                ],
-                names=["run_id", "ord", "sx", "sy", "n"],
-            )
-
-    return partial_sums
-
-
-LABEL_COUNTS_SCHEMA = "dataset string, labels array<int>, n long"
-
-
-def make_label_counts(sets_broadcast):
-    """Build a ``mapInArrow`` function that counts points by their labels in all runs.
-
-    Sets and input are those of ``make_partial_sums``. A row ``(dataset, labels, n)``
-    stands for n points whose nearest centroids are ``labels``, one per run in order."""
-
-    def label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = sets_broadcast.value
-        for batch in batches:
-            datasets = batch.column("dataset").to_numpy(zero_copy_only=False)
-            x, y, w = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("x", "y", "w"))
-            for ds in np.unique(datasets):
-                if ds not in sets:
-                    continue
-                rows = np.nonzero(datasets == ds)[0]
-                labels = np.stack([nearest_positions(x[rows], y[rows], cx, cy) for _, cx, cy in sets[ds]], axis=1)
-                distinct, inverse = np.unique(labels, axis=0, return_inverse=True)
-                n = np.zeros(len(distinct), np.int64)
-                np.add.at(n, inverse.ravel(), w[rows])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([ds] * len(n), pa.string()), pa.array(distinct.tolist(), pa.list_(pa.int32())), pa.array(n)],
-                    names=["dataset", "labels", "n"],
-                )
-
-    return label_counts
-
-
 DISTANCE_SUMS_SCHEMA = "grp string, own long, pkey string, cluster long, s double, wsum long"
 
 

@@ -14,11 +14,13 @@ Rules the fit follows:
   distance; identity ignored).
 
 Execution: the point table is first collapsed to distinct coordinates with a
-weight and checkpointed. Every iteration is then one Spark job over all active
-runs together: every task labels its points against the centroid sets of all
+weight. Near points are then gathered into leaves, which keep their bounding box
+and sums for all iterations and are checkpointed. Every iteration is one Spark job over
+all active runs together: every task searches its leaves for the centroids of all
 runs on their data set (a size-checked broadcast) and emits partial
 ``sum(w*x)``, ``sum(w*y)``, ``sum(w)`` per run and centroid, which a grouped
-sum merges. Labelling runs in a numpy kernel by default; the same step written
+sum merges. A leaf within one cluster counts as a whole, so only points near the
+borders between clusters are compared with centroids. The same step written
 as Spark expressions (a broadcast join and ``array_min``) is kept as the
 ``"jvm"`` engine. Only those k rows per run reach the driver, which applies
 the ordering and stopping rules above in exact integer arithmetic.
@@ -35,11 +37,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centrum import workspace
 from centrum.functions.geometry import CENTROID_ARRAY, with_nearest
 from centrum.functions.literal import literal_table
 from centrum.operators.assign import BROADCAST_LIMIT
 from centrum.operators.drift import nearest_previous
-from centrum.operators.kernels import SUMS_SCHEMA, make_partial_sums
+from centrum.operators.labelling import COMPARED, LEAVES_SCHEMA, SUMS_SCHEMA, make_partial_sums, point_leaves
+from centrum.operators.spatial import CentroidSet
 
 Centroid = tuple[int, int]
 
@@ -118,6 +122,7 @@ class Outcome:
     history: list[tuple[int, int, int, int, int]] = field(default_factory=list)
     elapsed_ms: int = 0
     ran: int = 0  # iterations run in this call
+    compared: int = 0  # distances and box tests that took
 
 
 @dataclass
@@ -132,6 +137,7 @@ class _State:
     verdict: bool = False
     history: list[tuple[int, int, int, int, int]] = field(default_factory=list)
     ran: int = 0
+    compared: int = 0
     finished: float = 0.0
 
 
@@ -222,19 +228,22 @@ def _sums_jvm(spark: SparkSession, points: DataFrame, batch: list[_State]) -> Da
     )
 
 
+def in_leaves(points: DataFrame) -> DataFrame:
+    """Weighted points gathered into leaves within their partitions."""
+    return points.select("dataset", "x", "y", "w").mapInArrow(point_leaves, LEAVES_SCHEMA)
+
+
 def _sums_arrow(spark: SparkSession, points: DataFrame, batch: list[_State]):
-    """Per-run, per-centroid sums with the assignment done by a numpy kernel.
+    """Per-run, per-centroid sums over points in leaves, searched by numpy kernels.
 
     Returns the DataFrame and the broadcast variable to release afterwards."""
     sets: dict[str, list] = {}
     for st in batch:
-        cx = np.array([c[0] for c in st.current], dtype=np.int64)
-        cy = np.array([c[1] for c in st.current], dtype=np.int64)
-        sets.setdefault(st.run.dataset, []).append((st.run.run_id, cx, cy))
+        cx, cy = np.array(st.current, dtype=np.int64).reshape(-1, 2).T
+        sets.setdefault(st.run.dataset, []).append((st.run.run_id, CentroidSet(cx, cy)))
     shared = spark.sparkContext.broadcast(sets)
     partial = (
         points.where(F.col("dataset").isin(sorted(sets)))
-        .select("dataset", "x", "y", "w")
         .mapInArrow(make_partial_sums(shared), SUMS_SCHEMA)
     )
     merged = partial.groupBy("run_id", "ord").agg(
@@ -282,6 +291,8 @@ def fit(
     spark = points.sparkSession
     started = time.monotonic()
     states = [_initial(r, started) for r in runs]
+    if engine == "arrow" and any(not st.done for st in states):
+        points = workspace.cut_lineage(in_leaves(points))
     while True:
         active = [st for st in states if not st.done]
         if not active:
@@ -289,6 +300,7 @@ def fit(
         sums = _iteration_sums(spark, points, active, limit, engine)
         now = time.monotonic()
         for st in active:
+            st.compared += sums[st.run.run_id].pop(COMPARED, (0, 0, 0))[2]
             _advance(st, sums[st.run.run_id], now)
     outcomes = {}
     for st in states:
@@ -304,6 +316,7 @@ def fit(
             history=st.history,
             elapsed_ms=int(round((st.finished - st.started) * 1000)),
             ran=st.ran,
+            compared=st.compared,
         )
     return outcomes
 
@@ -330,4 +343,8 @@ def first_sums(
     states = [_initial(Run(r.run_id, r.dataset, r.start, 1, r.threshold, False), 0.0) for r in runs]
     if not states:
         return {}
-    return _iteration_sums(points.sparkSession, points, states, limit, engine)
+    points = in_leaves(points) if engine == "arrow" else points
+    sums = _iteration_sums(points.sparkSession, points, states, limit, engine)
+    for of_run in sums.values():
+        of_run.pop(COMPARED, None)
+    return sums

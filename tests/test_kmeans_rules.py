@@ -10,6 +10,7 @@ import pytest
 
 from centrum.operators.drift import nearest_previous
 from centrum.operators.kernels import nearest_positions
+from centrum.operators.spatial import CentroidSet, nearest_centroids, tree_of
 from centrum.plans import kmeans
 from centrum.sources import points as point_src
 
@@ -138,3 +139,39 @@ def test_matches_brute_force_on_table(spark, data_root, engine):
         want = brute_force(pts, seeds, max_iter, 0.5, stop)
         out = kmeans.fit(w, [kmeans.Run("r", "drone_pads", seeds, max_iter, 0.5, stop)], engine=engine)["r"]
         assert ([(cx, cy) for _, cx, cy, _ in out.final], out.iterations, out.converged) == want
+
+
+# Coordinates and centroids: few and many ties, centroids by tree and by grid, values too large for doubles.
+SEARCHES = [(1, 1, 5), (100, 3, 4), (1000, 50, 20), (3000, 200, 10**4), (3000, 2000, 10**4), (2000, 2000, 40), (3000, 700, 2**24),
+            (500, 40, 2**31 - 1), (500, 900, 2**31 - 1), (0, 40, 10)]
+
+
+@pytest.mark.parametrize("n, k, scale", SEARCHES)
+def test_search_equals_full_scan(n, k, scale):
+    dice = np.random.default_rng(n + k)
+    (x, y), (cx, cy) = dice.integers(-scale, scale, (2, n)), dice.integers(-scale, scale, (2, k))
+    cx[-1], cy[-1] = cx[0], cy[0]
+    x[5:6] = 2**31 - 1
+    found, few = nearest_centroids(x, y, [CentroidSet(cx, cy), CentroidSet(cx[:7], cy[:7])])
+    if n:
+        assert (found == nearest_positions(x, y, cx, cy)).all() and (few == nearest_positions(x, y, cx[:7], cy[:7])).all()
+
+
+def test_more_centroids_take_hardly_more_comparisons():
+    dice = np.random.default_rng(0)
+    x, y = dice.integers(0, 10_000, (2, 10_000))
+    compared = []
+    for k in (10, 1000, 100_000):
+        tree = tree_of(x, y)[1]
+        tree.search(CentroidSet(*dice.integers(0, 10_000, (2, k))))
+        compared.append(tree.compared)
+    assert compared[0] < 10_000 * 10 / 5 and compared[2] < 3 * compared[1] < 10_000 * 100
+
+
+def test_settled_points_skip_the_search(spark):
+    dice = random.Random(5)
+    pts = [(round(dice.gauss(cx, 60)), round(dice.gauss(cy, 60))) for cx in (0, 900, 2000) for cy in (0, 700) for _ in range(600)]
+    seeds = [(i * 300, i * 100) for i in range(8)]
+    got, out = history(spark, pts, seeds, 12, "arrow")
+    assert (got, out.iterations) == (history(spark, pts, seeds, 12, "jvm")[0], 12)
+    assert 0 < out.compared < len(set(pts)) * 6 * 12 / 2
