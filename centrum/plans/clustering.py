@@ -22,6 +22,7 @@ from centrum.operators.ordering import with_position
 from centrum.plans import kmeans
 from centrum.plans import runs as run_plans
 from centrum.plans.tables import Tables
+from centrum.sinks import snapshots
 from centrum.sinks import text as text_sink
 from centrum.sources import centroids as centroid_src
 from centrum.sources import points as point_src
@@ -348,19 +349,17 @@ def cluster_sizes_by_source(spark: SparkSession, folder: str, out: str | None =
 
 # ---- stopped runs ------------------------------------------------------------
 
-def _saved_state(spark: SparkSession, t: Tables):
-    """Valid saved iterations per run: {run_id: {iteration: [centroids]}}."""
-    saved = centroid_src.read_saved(t["saved_iterations"])
-    n = saved.count()
+def _last_saved(spark: SparkSession, saved: DataFrame, iterations: int) -> dict[str, dict[int, list]]:
+    """Per run, its last valid saved iteration and up to ``iterations`` - 1 right before it."""
+    last = saved.groupBy("run_id").agg(F.max("iteration").alias("_last"))
+    wanted = saved.join(last, "run_id").where(F.col("iteration") > F.col("_last") - iterations).drop("_last")
+    n = wanted.count()
     if n > run_plans.START_ROW_LIMIT:
         raise ValueError(f"saved iterations hold {n} centroids, more than {run_plans.START_ROW_LIMIT}")
     state: dict[str, dict[int, list]] = {}
-    for r in saved.collect():
-        state.setdefault(r["run_id"], {}).setdefault(r["iteration"], []).append((r["ord"], r["cx"], r["cy"]))
-    return {
-        run: {it: [(cx, cy) for _, cx, cy in sorted(rows)] for it, rows in its.items()}
-        for run, its in state.items()
-    }
+    for r in wanted.orderBy("run_id", "iteration", "ord").collect():
+        state.setdefault(r["run_id"], {}).setdefault(r["iteration"], []).append((r["cx"], r["cy"]))
+    return state
 
 
 RESUMED_DDL = "run_id string, iteration int, ord int, cx long, cy long, resumed boolean"
@@ -368,12 +367,15 @@ RESUMED_DDL = "run_id string, iteration int, ord int, cx long, cy long, resumed
 
 def _resume(spark: SparkSession, folder: str, out: str | None) -> dict[str, kmeans.Outcome]:
     """Finish the stopped runs and write their whole history: the saved iterations up
-    to the last valid one, m, and the new ones numbered on from there."""
+    to the last valid one, m, and the new ones numbered on from there. What is wrong with
+    the other saved files goes to a report."""
     t = Tables(spark, folder)
     configs = run_plans.read_configs(t["run_configs"])
-    saved = _saved_state(spark, t)
+    report = centroid_src.saved_report(t["saved_iterations"]).where(~F.col("valid"))
+    snapshots.replace(report, _out(spark, out, "saved_iteration_rejects"), "run_id")
+    saved = centroid_src.read_saved(t["saved_iterations"])
     runs = []
-    for run_id, its in sorted(saved.items()):
+    for run_id, its in _last_saved(spark, saved, 2).items():
         cfg = configs.get(run_id)
         if cfg is None or cfg.variant not in kmeans.VARIANTS:
             continue
@@ -389,14 +391,9 @@ def _resume(spark: SparkSession, folder: str, out: str | None) -> dict[str, kmea
         point_src.weighted_points(t["point_lines"].where(F.col("dataset").isin(datasets)))
     )
     outcomes = kmeans.fit(weighted, runs)
-    kept = [
-        (run_id, it, o, cx, cy, False)
-        for run_id in outcomes
-        for it, centroids in saved[run_id].items()
-        for o, (cx, cy) in enumerate(centroids)
-    ]
+    kept = saved.where(F.col("run_id").isin(list(outcomes))).select("run_id", "iteration", "ord", "cx", "cy", F.lit(False).alias("resumed"))
     new = [(run_id, it, o, cx, cy, True) for run_id, o_ in outcomes.items() for it, o, cx, cy, _ in o_.history]
-    run_plans.write_history(literal_table(spark, kept + new, RESUMED_DDL), _out(spark, out, "resumed_history"))
+    run_plans.write_history(kept.unionByName(literal_table(spark, new, RESUMED_DDL)), _out(spark, out, "resumed_history"))
     return outcomes
 
 
@@ -417,8 +414,8 @@ def resume_history(spark: SparkSession, folder: str, out: str | None = None) ->
     outcomes = _resume(spark, folder, out)
     if not outcomes:
         return _empty(spark, RESUMED_DDL)
-    history = run_plans.read_history(spark, _out(spark, out, "resumed_history"))
-    return history.where(F.col("run_id").isin(list(outcomes))).select("run_id", "iteration", "ord", "cx", "cy", "resumed")
+    history = run_plans.read_history(spark, _out(spark, out, "resumed_history"), RESUMED_DDL)
+    return history.where(F.col("run_id").isin(list(outcomes)))
 
 
 def assign_with_saved_iteration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -428,9 +425,8 @@ def assign_with_saved_iteration(spark: SparkSession, folder: str, out: str | Non
 
     t = Tables(spark, folder)
     configs = run_plans.read_configs(t["run_configs"])
-    saved = _saved_state(spark, t)
     rows = []
-    for run_id, its in sorted(saved.items()):
+    for run_id, its in _last_saved(spark, centroid_src.read_saved(t["saved_iterations"]), 1).items():
         cfg = configs.get(run_id)
         if cfg is None:
             continue

@@ -61,9 +61,9 @@ class PointStore:
 
     def next_load(self) -> int:
         committed, _ = self.progress()
-        seen = self._read(self.points_path)
-        latest = seen.agg(F.max("load")).first()[0] if seen is not None else None
-        return max(committed, int(latest or 0)) + 1
+        written = [self._read(path) for path in (self.points_path, self.quarantine_path)]
+        latest = [seen.agg(F.max("load")).first()[0] for seen in written if seen is not None]
+        return max(committed, *(int(n or 0) for n in latest), 0) + 1
 
     def load(self, raw: DataFrame, until=None) -> int:
         """Ingest rows with loaded_at from the high-water mark on (and up to

@@ -156,6 +156,27 @@ SELECT c.run_id, CAST(c.iteration AS INTEGER) AS iteration, CAST(c.ord AS INTEGE
 FROM checked c JOIN good USING (run_id, iteration)
 """
 
+VALIDATE_SAVED_ITERATIONS_SQL = r"""
+WITH pieces AS (
+  SELECT run_id, iteration, content, string_split(content, chr(10)) AS p FROM saved_iterations
+),
+checked AS (
+  SELECT run_id, iteration, len(p) - 1 AS lines,
+         CASE WHEN content = '' THEN 'empty'
+              WHEN NOT ends_with(content, chr(10)) THEN 'cut_off'
+              WHEN len(list_filter(p[1:len(p) - 1], lambda s: NOT (
+                     regexp_full_match(regexp_replace(s, '\r\z', ''), '[+-]?[0-9]+,[+-]?[0-9]+')
+                     AND try_cast(split_part(regexp_replace(s, '\r\z', ''), ',', 1) AS INTEGER) IS NOT NULL
+                     AND try_cast(split_part(regexp_replace(s, '\r\z', ''), ',', 2) AS INTEGER) IS NOT NULL))) > 0 THEN 'format'
+         END AS reason
+  FROM pieces
+)
+SELECT run_id, CAST(iteration AS INTEGER) AS iteration, reason IS NULL AS valid, reason,
+       CAST(CASE WHEN reason IS NULL THEN lines END AS INTEGER) AS k,
+       reason IS NULL AND iteration = max(iteration) FILTER (WHERE reason IS NULL) OVER (PARTITION BY run_id) AS restart
+FROM checked
+"""
+
 _CLUSTER_MEMBERS = r"""
 fields AS (
   SELECT list_file, line_no, string_split(regexp_replace(line, '\|+\z', ''), '|') AS f
@@ -507,6 +528,7 @@ ORACLES = {
     "read_centroid_files": READ_CENTROID_FILES_SQL,
     "validate_centroid_files": VALIDATE_CENTROID_FILES_SQL,
     "read_saved_iterations": READ_SAVED_ITERATIONS_SQL,
+    "validate_saved_iterations": VALIDATE_SAVED_ITERATIONS_SQL,
     "read_cluster_lists": READ_CLUSTER_LISTS_SQL,
     "validate_cluster_lists": VALIDATE_CLUSTER_LISTS_SQL,
     "silhouette_lists": SILHOUETTE_LISTS_SQL,

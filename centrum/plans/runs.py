@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from centrum import workspace
 from centrum.operators.assign import BROADCAST_LIMIT, label, sets_frame
 from centrum.plans import kmeans
+from centrum.sinks import snapshots
 from centrum.sources import centroids as centroid_src
 from centrum.sources import points as point_src
 
@@ -178,25 +179,12 @@ def label_points(fitted: Fitted, point_lines: DataFrame) -> DataFrame:
 
 
 def write_history(history: DataFrame, path: str) -> None:
-    """Add the history of the given runs, partitioned by run and iteration.
-
-    Every call writes a version of its own and ``read_history`` takes each run's newest,
-    so a rerun replaces all earlier rows of its run, later iterations included."""
-    before = workspace.read_if_written(history.sparkSession, path)
-    last = before.agg(F.max("version")).first()[0] if before is not None else None
-    (
-        history.withColumn("version", F.lit((last or 0) + 1))
-        .repartition("run_id", "iteration")
-        .sortWithinPartitions("run_id", "iteration", "ord")
-        .write.mode("append")
-        .partitionBy("version", "run_id", "iteration")
-        .parquet(path)
-    )
+    """Keep the history of the given runs, partitioned by run and iteration.
+
+    A rerun replaces all earlier rows of its run, later iterations included."""
+    snapshots.replace(history, path, "run_id", ["iteration"])
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The current history of all runs written to ``path``."""
-    # Run names are text, even where all of them look like numbers.
-    rows = spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("string"))
-    newest = rows.groupBy("run_id").agg(F.max("version").alias("version"))
-    return rows.join(newest, ["run_id", "version"]).drop("version")
+def read_history(spark: SparkSession, path: str, schema: str = HISTORY_DDL, version: int | None = None) -> DataFrame:
+    """The history of all runs written to ``path``, now or as of an earlier write."""
+    return snapshots.read(spark, path, schema, "run_id", version)

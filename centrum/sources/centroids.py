@@ -10,7 +10,7 @@ explode, with no driver round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centrum.functions.text import split_lines, strip_one_cr, xy_struct
@@ -100,6 +100,18 @@ def validate_saved(saved: DataFrame) -> DataFrame:
     )
 
 
+def saved_report(saved: DataFrame) -> DataFrame:
+    """Which saved iteration files are usable: run_id, iteration, valid, reason, k, restart.
+
+    ``restart`` marks the last usable file of each run, from which the run can go on."""
+    checked = validate_saved(saved)
+    last = F.max(F.when(F.col("valid"), F.col("iteration"))).over(Window.partitionBy("run_id"))
+    return checked.select(
+        "run_id", "iteration", "valid", F.when(F.col("reason") == "bad_line", "format").otherwise(F.col("reason")).alias("reason"),
+        F.when(F.col("valid"), F.col("lines")).alias("k"), (F.col("valid") & F.col("iteration").eqNullSafe(last)).alias("restart"),
+    )
+
+
 def read_saved(saved: DataFrame) -> DataFrame:
     """Rows of valid saved iteration files: run_id, iteration, ord, cx, cy."""
     checked = saved.withColumn("lines", saved_lines(F.col("content"))).withColumn(

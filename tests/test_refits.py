@@ -66,6 +66,17 @@ def test_each_month_starts_where_the_last_one_ended(spark, folder):
     assert [(r["month"].month, r["ord"], r["cx"], r["n_points"], r["drift"]) for r in months] == [(1, 0, 1, 2, 1), (1, 1, 101, 2, 11), (3, 0, 1, 2, 0), (3, 1, 134, 3, 33)]
     assert sorted(os.listdir(folder + "/out/monthly_centroids")) == ["2026-01-01", "2026-03-01"]
 
+    # Later jobs go on from what is saved; a finished month isn't fitted again.
+    files_before = {f: os.path.getmtime(os.path.join(at, f)) for at, _, names in os.walk(folder + "/out/monthly_centroids") for f in names}
+    scheduled = refits.scheduled_refit(spark, folder, folder + "/out").orderBy("month").collect()
+    january, march = datetime.date(2026, 1, 1), datetime.date(2026, 3, 1)
+    assert [tuple(r)[1:5] for r in scheduled] == [(january, None, 4, 4), (march, january, 1, 5)]
+    assert [tuple(r)[7:] for r in scheduled] == [((0 + 4 + 100 + 144) / 4, 1.0), (99.0**2, 66.0**2)]
+    moved = refits.cluster_migration(spark, folder, folder + "/out").orderBy("month", "from_ord", "to_ord").collect()
+    assert [tuple(r)[1:] for r in moved] == [
+        (january, None, 0, 2, 0.5), (january, None, 1, 2, 0.5), (march, None, 1, 1, 1.0), (march, 0, 0, 2, 1.0), (march, 1, 1, 2, 1.0)]
+    assert files_before == {f: os.path.getmtime(os.path.join(at, f)) for at, _, names in os.walk(folder + "/out/monthly_centroids") for f in names}
+
     compared = {r["centroid_set"]: r for r in refits.compare_start_files(spark, folder, folder + "/out").collect()}
     assert set(compared) == {"d_k5", "far"}
     for r in compared.values():

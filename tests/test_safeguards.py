@@ -14,6 +14,8 @@ from centrum.operators import assign
 from centrum.operators import silhouette as sil
 from centrum.plans import clustering, ingest, runs, scoring, statistics
 from centrum.plans.tables import Tables
+from centrum.sinks import snapshots
+from centrum.sources import points as point_src
 from centrum.streaming import jobs as streams
 
 DAY = datetime.datetime(2026, 1, 5, 12)
@@ -98,6 +100,52 @@ def test_shorter_rerun_leaves_no_later_iterations(spark, folder):
     assert any(d.startswith("run_id=") for d in os.listdir(folder + "/h/version=1"))
 
 
+def test_snapshots_hold_every_run_once(spark, folder):
+    ddl, path = "run_id string, iteration int, cx long", folder + "/h"
+    rows = lambda *found: spark.createDataFrame(list(found), ddl)
+    read = lambda version=None: sorted(map(tuple, snapshots.read(spark, path, ddl, "run_id", version).collect()))
+    assert read() == []
+    snapshots.replace(rows(("007", 1, 5), ("007", 2, 6), ("8", 1, 1)), path, "run_id", ["iteration"])
+    snapshots.replace(rows(("007", 1, 9)), path, "run_id", ["iteration"])
+    assert read() == [("007", 1, 9), ("8", 1, 1)]
+    assert read(1) == [("007", 1, 5), ("007", 2, 6), ("8", 1, 1)]
+    assert [tuple(r) for r in snapshots.replaced(spark, path, ddl, "run_id").collect()] == [("007", 1)]
+    # A write that stopped before its snapshot was complete is never read, nor is its number used again.
+    rows(("8", 1, 3)).write.partitionBy("run_id", "iteration").parquet(path + "/version=3")
+    os.makedirs(path + "_snapshots/version=3")
+    assert read() == [("007", 1, 9), ("8", 1, 1)]
+    assert snapshots.replace(rows(("8", 1, 4)), path, "run_id", ["iteration"]) == 4
+    assert read() == [("007", 1, 9), ("8", 1, 4)]
+
+
+def test_stopped_load_of_bad_lines_is_not_repeated(spark, folder):
+    store = ingest.PointStore(spark, folder)
+    store.load(lines(spark, (1, "1,1", 0)))
+    # A load with nothing but a bad line, stopped before its commit.
+    bad = lines(spark, (2, "bad", 1))
+    point_src.invalid_lines(bad).withColumn("load", F.lit(2)).write.mode("append").partitionBy("load").parquet(store.quarantine_path)
+    store.load(bad)
+    assert store.quarantine().count() == 1
+
+
+def test_lists_in_several_files_are_scored_whole(spark, folder):
+    day = lambda i: DAY + datetime.timedelta(days=i % 9)
+    lists = [(f"l{i}", n, f"c|{i},{n}|{n},{i}|5,5", day(i)) for i in range(30) for n in range(3)]
+    table = spark.createDataFrame(lists, "list_file string, line_no long, line string, written_at timestamp")
+    table.repartition(5).write.parquet(folder + "/cluster_lists.parquet")
+    scored = streams.stream_score_cluster_lists(spark, folder, folder + "/state")
+    wanted = scoring.silhouette_lists(spark, folder, folder + "/out")
+    key = ["list_file", "cluster_id", "pos"]
+    assert scored.count() == wanted.count() == 270
+    assert scored.select(*key, F.round("score", 9)).exceptAll(wanted.select(*key, F.round("score", 9))).count() == 0
+
+
+def test_estimates_of_very_large_groups(spark):
+    rows = spark.range(9_000_000).select("id", F.lit("g").alias("g"), F.lit(0).alias("c"), (F.col("id") % 3000).alias("x"), F.lit(1).alias("y"))
+    points, _, _ = scoring._sampled_inputs(rows, "g", "c", ["id"], by_cluster=False)
+    assert 1000 < points.count() <= 3000
+
+
 def test_clusters_with_equal_members_skip_each_other(spark):
     members = spark.range(3000).select((F.col("id") * 7919 % 1009).alias("x"), (F.col("id") * 104729 % 997).alias("y"))
     rows = members.withColumn("cluster", F.lit(0)).unionByName(members.orderBy(F.rand(3)).withColumn("cluster", F.lit(1))).withColumn("g", F.lit("g"))
