@@ -6,9 +6,9 @@ drift is within the threshold, inclusive (a directed Hausdorff distance, so a
 previous centroid with no current one nearby does not matter).
 
 Each iteration's previous set is gathered into one array (k elements) and
-joined to the current centroids on ``(run, iteration)``; the nearest previous
-centroid is found with the same ``array_min`` step as point assignment, so no
-centroid-by-centroid rows are stored.
+joined to the current centroids on ``(run, iteration)``, so no
+centroid-by-centroid rows are stored. Sets too large for that are cut into tiles
+of the plane and searched there (``centrum.operators.nearest``).
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centrum.functions.geometry import nearest_distance, with_nearest
+from centrum.operators.nearest import nearest_places
 
 
 def nearest_previous(current: Sequence, previous: Sequence, distance: Callable) -> list[float]:
@@ -42,11 +43,18 @@ def nearest_previous(current: Sequence, previous: Sequence, distance: Callable)
     return drifts
 
 
-def centroid_drift(centroids: DataFrame, key: Sequence[str]) -> DataFrame:
+# Most previous centroids gathered into one array: about 2.4 MB a row.
+ARRAY_CENTROIDS = 100_000
+
+
+def centroid_drift(centroids: DataFrame, key: Sequence[str], limit: int = ARRAY_CENTROIDS) -> DataFrame:
     """Per centroid of iteration i (where i-1 exists): key, iteration, ord, cx, cy, drift.
 
     ``centroids`` holds ``key..., iteration, ord, cx, cy``.
     """
+    largest = centroids.groupBy(*key, "iteration").count().agg(F.max("count")).first()[0]
+    if (largest or 0) > limit:
+        return _drift_in_tiles(centroids, key)
     previous = (
         centroids.groupBy(*key, "iteration")
         .agg(F.array_sort(F.collect_list(F.struct("ord", "cx", "cy"))).alias("centroids"))
@@ -66,6 +74,14 @@ def centroid_drift(centroids: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def _drift_in_tiles(centroids: DataFrame, key: Sequence[str]) -> DataFrame:
+    group = [*key, "iteration"]
+    before = centroids.select(*key, (F.col("iteration") + 1).cast("int").alias("iteration"), F.col("cx").alias("before_x"), F.col("cy").alias("before_y"))
+    current = centroids.select(*key, F.col("iteration").cast("int").alias("iteration"), "ord", F.col("cx").alias("x"), F.col("cy").alias("y"))
+    return nearest_places(current, before, [*group, "ord"], group).where(F.col("distance").isNotNull()).select(
+        *group, "ord", F.col("x").alias("cx"), F.col("y").alias("cy"), F.col("distance").alias("drift"))
+
+
 def pair_convergence(drift: DataFrame, key: Sequence[str], thresholds: DataFrame) -> DataFrame:
     """Per (key, iteration): threshold, max_drift and converged.
 

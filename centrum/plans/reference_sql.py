@@ -332,6 +332,21 @@ CENTROID_DISTANCES_SQL = "WITH " + _START_LABELS + """
 SELECT dataset, file_name, line_no, ord, cx, cy, sqrt(CAST(d2 AS DOUBLE)) AS distance FROM pairs
 """
 
+NEAREST_DEPOTS_SQL = "WITH " + _PARSED_POINT_LINES + """,
+stops AS (SELECT file_name, line_no, x, y FROM points WHERE dataset = 'fleet_stops'),
+depots AS (SELECT DISTINCT dataset, x, y FROM points WHERE dataset IN ('depots_north', 'depots_south')),
+places AS (SELECT DISTINCT x, y FROM stops),
+found AS (
+  SELECT p.x, p.y, min(struct_pack(
+           d2 := CAST(p.x - d.x AS HUGEINT) * (p.x - d.x) + CAST(p.y - d.y AS HUGEINT) * (p.y - d.y),
+           dx := d.x, dy := d.y, dataset := d.dataset)) AS best
+  FROM places p, depots d GROUP BY p.x, p.y
+)
+SELECT file_name, line_no, x, y, best.dataset AS depot_dataset, best.dx AS depot_x, best.dy AS depot_y,
+       sqrt(CAST(best.d2 AS DOUBLE)) AS distance
+FROM stops LEFT JOIN found USING (x, y)
+"""
+
 CLUSTER_MEANS_SQL = "WITH " + _START_LABELS + """
 SELECT dataset, ord, count(*) AS n_points,
        CAST(sum(x) // count(*) AS BIGINT) AS new_cx, CAST(sum(y) // count(*) AS BIGINT) AS new_cy
@@ -534,6 +549,7 @@ ORACLES = {
     "silhouette_lists": SILHOUETTE_LISTS_SQL,
     "read_vector_points": READ_VECTOR_POINTS_SQL,
     "assign_nearest": ASSIGN_NEAREST_SQL,
+    "nearest_depots": NEAREST_DEPOTS_SQL,
     "centroid_distances": CENTROID_DISTANCES_SQL,
     "cluster_means": CLUSTER_MEANS_SQL,
     "cluster_stats": CLUSTER_STATS_SQL,

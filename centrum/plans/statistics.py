@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from centrum import workspace
 from centrum.operators import assign
+from centrum.operators.nearest import nearest_places
 from centrum.plans.tables import Tables
 from centrum.sources import centroids as centroid_src
 from centrum.sources import points as point_src
@@ -85,6 +86,16 @@ def assign_nearest_large_k(
     )
 
 
+def nearest_depots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The nearest depot, north or south, for every fleet stop, however far it lies."""
+    points = _points(Tables(spark, folder))
+    stops = points.where(F.col("dataset") == "fleet_stops").select("file_name", "line_no", "x", "y")
+    depots = points.where(F.col("dataset").isin("depots_north", "depots_south")).select(
+        F.col("x").alias("depot_x"), F.col("y").alias("depot_y"), F.col("dataset").alias("depot_dataset"))
+    return nearest_places(stops, depots, ["file_name", "line_no"]).select(
+        "file_name", "line_no", "x", "y", "depot_dataset", "depot_x", "depot_y", "distance")
+
+
 def cluster_means(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One centroid update per data set: the truncated mean of each start
     centroid's points."""
