@@ -13,7 +13,7 @@ import pytest
 
 from centrum.plans import clustering, refits, scoring, text_files
 from centrum.sinks import text as text_sink
-from centrum.sources import centroids
+from centrum.sources import centroids, cluster_lists
 
 
 @pytest.fixture
@@ -116,3 +116,25 @@ def test_clustering_from_text_counts_every_line(spark, folder):
     assert spark.read.parquet(folder + "/out/quarantine").count() == 1
     assert {r["status"] for r in spark.read.parquet(folder + "/out/summary").collect()} == {"ok", "invalid_start"}
     assert os.path.isdir(folder + "/out/iterations/iteration=1/run_id=r")
+
+
+@pytest.mark.parametrize("split", ["64b", "128m"])
+def test_fields_of_long_lines_are_numbered_across_tasks(spark, folder, split):
+    long = "h" + "".join(f"|{i},{-i}" for i in range(400))
+    texts = {
+        "a": [f"c|1,2|3,4\n\nx\ny\n|5,6||7,8||\n{long}\n{long}|9,9", "d|1,1\n|", "last|2,2\n"], "b": ["one|1,x|2,2\r\n"],
+        "c": ["|||\n|\nh|é,1|3,3|"], "d": [long + "\n"], "e": ["\n"], "f": ["no members"],
+    }
+    for name, parts in texts.items():
+        os.makedirs(f"{folder}/lists/list_file={name}")
+        for i, text in enumerate(parts):
+            with open(f"{folder}/lists/list_file={name}/part-{i}", "w", newline="", encoding="utf-8") as f:
+                f.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        found = cluster_lists.read_text_members(spark, folder + "/lists").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    wanted = cluster_lists.members_of(cluster_lists.read_text(spark, folder + "/lists")).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, map(tuple, wanted)))
