@@ -28,6 +28,8 @@ from centrum.llm.common import stored, whole_text
 BLOCK_BYTES = 1 << 20
 # Text per range of keys, and so per group that answers requests.
 PART_BYTES = 8 << 20
+# A table can't have more than 100,000 buckets; beyond this many, ranges grow instead.
+MOST_PARTS = 50_000
 REQUEST_DDL = "part int, block long, keys binary, extra binary, data binary"
 ANSWER_DDL = "part int, block long, flags binary"
 
@@ -61,7 +63,7 @@ def write_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, in
     """The bucketed table of blocks, and a number of key ranges that fits its size."""
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), whole_text(text).cast("binary").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-total // PART_BYTES))
+    parts = min(max(1, -(-total // PART_BYTES)), MOST_PARTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

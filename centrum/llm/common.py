@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from centrum import workspace
 
-# Most rows of the broadcast that marks key buckets: 8 bytes a row, so its size
-# has a bound that does not depend on the data.
-KEY_BUCKETS = 1 << 18
+# Most rows of the broadcast that marks key buckets, 64 buckets a row: 16 bytes each, so its
+# size has a bound that does not depend on the data. A million keys mark 3% of all buckets.
+MARK_ROWS = 1 << 19
+# Groups that hold at least this share of all rows are joined by broadcast; there can't be more than 10,000.
+HOT_SHARE = 10_000
 
 
 def spare(df: DataFrame, name: str) -> str:
@@ -42,21 +44,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bucket_of(*keys: str | Column) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-
-
 def split_by_keys(rows: DataFrame, keys: list[Column], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those whose key may be in ``wanted`` and the others.
 
     ``wanted`` has the key's columns only. Both parts together are all rows, and
     no row with a wanted key is in the second part. Rows are not shuffled: they
-    meet a broadcast of the hash buckets that hold a wanted key, at most
-    ``KEY_BUCKETS`` numbers at any size of the data."""
-    mark, bucket = spare(rows, "_marked"), spare(rows, "_bucket")
-    marks = wanted.select(bucket_of(*wanted.columns).alias(bucket)).distinct().withColumn(mark, F.lit(True))
-    marked = rows.withColumn(bucket, bucket_of(*keys)).join(F.broadcast(marks), bucket, "left").drop(bucket)
-    return marked.filter(F.col(mark)).drop(mark), marked.filter(F.col(mark).isNull()).drop(mark)
+    meet a broadcast of the hash buckets that hold a wanted key, 64 to a row and at most
+    ``MARK_ROWS`` rows at any size of the data."""
+    marks, row = spare(rows, "_marks"), spare(rows, "_row")
+    row_of = lambda *of: F.pmod(F.shiftright(F.xxhash64(*of), 6), F.lit(MARK_ROWS))
+    bit_of = lambda *of: F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(*of).bitwiseAND(F.lit(63)).cast("int"))
+    table = wanted.select(row_of(*wanted.columns).alias(row), bit_of(*wanted.columns).alias(marks)).groupBy(row).agg(F.bit_or(marks).alias(marks))
+    marked = rows.withColumn(row, row_of(*keys)).join(F.broadcast(table), row, "left").drop(row)
+    hit = F.coalesce(F.col(marks).bitwiseAND(bit_of(*keys)) != 0, F.lit(False))
+    return marked.filter(hit).drop(marks), marked.filter(~hit).drop(marks)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """``rows`` left-joined to ``groups``, which has one row per ``key`` with its group's ``size``.
+
+    The few groups with a large share of all ``total`` rows are broadcast, and their rows then
+    spread over all tasks, so that no task gets a whole large group."""
+    hot = groups.filter(F.col(size) * HOT_SHARE >= total)
+    others = [c for c in groups.columns if c != key]
+    found = rows.join(F.broadcast(hot.select(key, F.struct(*others).alias("_hot"))), key, "left")
+    # A key that no group has, a different one for each row.
+    found = found.withColumn("_key", F.when(F.col("_hot").isNull(), F.col(key)).otherwise(F.concat(F.lit("spread "), F.monotonically_increasing_id().cast("string"))))
+    rest = groups.filter(F.col(size) * HOT_SHARE < total).select(F.col(key).alias("_key"), F.struct(*others).alias("_rest"))
+    joined = found.join(rest, "_key", "left").withColumn("_group", F.coalesce("_hot", "_rest"))
+    return joined.select(*rows.columns, *[F.col(f"_group.{c}").alias(c) for c in others])
 
 
 def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centrum.llm.common import ascii_lower, spare, split_by_keys, stored, whole_text, without
+from centrum.llm.common import ascii_lower, join_groups, spare, split_by_keys, stored, whole_text, without
 
 PREFIX_CHARS = 256
 
@@ -58,5 +58,5 @@ def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     digest = spare(docs, "digest")
     groups = stored(duplicate_groups(docs, doc_id, text), "exact-groups")
     copies = _survivors(docs, text).select(F.col(doc_id).alias("id"), F.sha2(normalised(text), 256).alias(digest))
-    losers = copies.join(groups.withColumnRenamed("digest", digest), digest).filter("id < keep_id").select("id")
+    losers = join_groups(copies, groups.withColumnRenamed("digest", digest), digest, "group_size", docs.count()).filter("id < keep_id").select("id")
     return without(docs, doc_id, stored(losers.distinct(), "exact-losers"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from centrum.llm import (
     articles, decontamination, exact, importance, lexical, packing, passages, quality, repeats, simhash, toxicity, warc,
 )
+from centrum.llm.common import join_groups, stored
 from centrum.llm.labels import fold
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -27,10 +28,10 @@ def vocabulary_path() -> str:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays for it and the digest of its text."""
     docs = table(spark, folder, "documents")
-    groups = exact.duplicate_groups(docs)
+    groups = stored(exact.duplicate_groups(docs), "exact-groups")
     digests = docs.select("doc_id", F.sha2(exact.normalised("text"), 256).alias("digest"))
     keep = F.coalesce("keep_id", "doc_id")
-    return digests.join(groups, "digest", "left").select(
+    return join_groups(digests, groups, "digest", "group_size", docs.count()).select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         keep.eqNullSafe(F.col("doc_id")).alias("kept"), F.col("digest").alias("text_sha256"))
 

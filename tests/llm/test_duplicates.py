@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from centrum.llm import exact, passages, repeats, simhash
+from centrum.llm import common, exact, passages, repeats, simhash
 from centrum.llm.blocks import Block
 from centrum.llm.components import components
 from tests.llm.corpus import documents, empty, texts, words
@@ -160,3 +161,21 @@ def test_empty_tables(spark):
     rows = empty(spark)
     results = [exact.drop_duplicates(rows), simhash.drop_near_duplicates(rows), passages.repeated_windows(rows), repeats.repeated_strings(rows)]
     assert [r.count() for r in results] == [0] * 4
+
+
+def test_many_keys_leave_most_rows_alone(spark):
+    rows = spark.range(0, 4_000_000, 2).withColumnRenamed("id", "n")
+    wanted = spark.range(0, 4_000_000, 4).toDF("key")
+    concerned, others = common.split_by_keys(rows, [F.col("n")], wanted)
+    assert concerned.count() + others.count() == 2_000_000
+    assert others.filter("n % 4 = 0").count() == 0
+    assert concerned.filter("n % 4 != 0").count() < 50_000
+
+
+def test_rows_of_a_large_group_spread(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") < 2000, "a").otherwise(F.concat(F.lit("k"), F.col("id") % 600)).alias("key"))
+    groups = rows.groupBy("key").agg(F.max("id").alias("last"), F.count("*").alias("n")).filter("n > 1")
+    # Either all groups are large, or only the one with most rows.
+    for total in (3000, 10_000_000):
+        joined = common.join_groups(rows, groups, "key", "n", total)
+        assert joined.exceptAll(rows.join(groups, "key", "left").select(*joined.columns)).count() == 0 and joined.count() == 3000
