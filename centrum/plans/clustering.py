@@ -18,7 +18,9 @@ from centrum import workspace
 from centrum.functions.literal import literal_table
 from centrum.functions.text import centroid_text
 from centrum.operators import drift as drift_ops
+from centrum.operators.assign import label, sets_frame
 from centrum.operators.ordering import with_position
+from centrum.operators.outlines import outlines
 from centrum.plans import kmeans
 from centrum.plans import runs as run_plans
 from centrum.plans.tables import Tables
@@ -347,6 +349,15 @@ def cluster_sizes_by_source(spark: SparkSession, folder: str, out: str | None =
     )
 
 
+def cluster_outlines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The convex outline and its area for every final cluster of each 'cluster' run, to draw
+    it on a map."""
+    fitted = fit_variant(spark, folder, ["cluster"])
+    if not fitted.outcomes:
+        return _empty(spark, "run_id string, ord int, n_points long, outline string, area double")
+    return outlines(label(fitted.points, fitted.final_sets(), ["dataset"], ["dataset", "x", "y"]))
+
+
 # ---- stopped runs ------------------------------------------------------------
 
 def _last_saved(spark: SparkSession, saved: DataFrame, iterations: int) -> dict[str, dict[int, list]]:
@@ -421,8 +432,6 @@ def resume_history(spark: SparkSession, folder: str, out: str | None = None) ->
 def assign_with_saved_iteration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Label the current points of each stopped run's data set with the centroids
     of its last valid saved iteration."""
-    from centrum.operators.assign import label, sets_frame
-
     t = Tables(spark, folder)
     configs = run_plans.read_configs(t["run_configs"])
     rows = []
