@@ -56,8 +56,9 @@ def split_by_keys(rows: DataFrame, keys: list[Column], wanted: DataFrame) -> tup
     bit_of = lambda *of: F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(*of).bitwiseAND(F.lit(63)).cast("int"))
     table = wanted.select(row_of(*wanted.columns).alias(row), bit_of(*wanted.columns).alias(marks)).groupBy(row).agg(F.bit_or(marks).alias(marks))
     marked = rows.withColumn(row, row_of(*keys)).join(F.broadcast(table), row, "left").drop(row)
-    hit = F.coalesce(F.col(marks).bitwiseAND(bit_of(*keys)) != 0, F.lit(False))
-    return marked.filter(hit).drop(marks), marked.filter(~hit).drop(marks)
+    hit = F.col(marks).bitwiseAND(bit_of(*keys)) != 0
+    # As it is, the first filter lets Spark join only the rows with marks.
+    return marked.filter(hit).drop(marks), marked.filter(~F.coalesce(hit, F.lit(False))).drop(marks)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
