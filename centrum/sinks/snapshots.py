@@ -60,7 +60,8 @@ def replace(rows: DataFrame, path: str, group: str, partition_by: Sequence[str]
     known = _current(spark, path, field, None)
     number = 1 + max([0, *_versions(spark, path, finished=False), *_versions(spark, _snapshots(path), finished=False)])
     folders = [group, *partition_by]
-    rows.repartition(*folders).write.partitionBy(*folders).parquet(f"{path}/version={number}")
+    # A fixed number of tasks: the rows are few, but every folder is a file to write.
+    rows.repartition(spark.sparkContext.defaultParallelism, *folders).write.partitionBy(*folders).parquet(f"{path}/version={number}")
     new = rows.select(group).distinct().withColumn("version", F.lit(number))
     if known is not None:
         new = known.join(new.select(group), group, "left_anti").unionByName(new)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from centrum.operators import labelling
 from centrum.operators.drift import nearest_previous
 from centrum.operators.kernels import nearest_positions
 from centrum.operators.spatial import CentroidSet, nearest_centroids, tree_of
@@ -175,3 +179,32 @@ def test_settled_points_skip_the_search(spark):
     got, out = history(spark, pts, seeds, 12, "arrow")
     assert (got, out.iterations) == (history(spark, pts, seeds, 12, "jvm")[0], 12)
     assert 0 < out.compared < len(set(pts)) * 6 * 12 / 2
+
+
+def test_blocks_within_one_cluster_are_not_unpacked():
+    """Their sums are enough, so an iteration reads no points far from a border between clusters."""
+    dice = np.random.default_rng(5)
+    x, y = dice.integers(0, 100, (2, 5000))
+    x[2500:] += 10_000
+    w = np.full(5000, 3)
+    batch = pa.RecordBatch.from_pydict({"dataset": ["d"] * 5000, "x": x, "y": y, "w": w})
+    blocks = pa.Table.from_batches(labelling.point_blocks(iter([batch])))
+    shared = SimpleNamespace(value={"d": [("r", CentroidSet(np.array([50, 10_050]), np.array([50, 50])))]})
+    border = next(i for i, (x0, x1) in enumerate(zip(blocks["x0"].to_pylist(), blocks["x1"].to_pylist())) if x0 < 5000 < x1)
+    for name in "xyw":
+        packed = [value if i == border else None for i, value in enumerate(blocks[name].to_pylist())]
+        blocks = blocks.set_column(blocks.column_names.index(name), name, pa.array(packed, pa.binary()))
+    sums = pa.Table.from_batches(labelling.make_partial_sums(shared)(iter(blocks.combine_chunks().to_batches()))).to_pylist()
+    assert [(r["sx"], r["sy"], r["n"]) for r in sums if r["ord"] >= 0] == [
+        (3 * x[half].sum(), 3 * y[half].sum(), 7500) for half in (slice(2500), slice(2500, None))]
+
+
+def test_points_of_large_inputs_are_brought_near_each_other(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SORTED_POINTS", 100)
+    dice = random.Random(6)
+    pts = list({(dice.randint(-500, 500), dice.randint(-500, 500)) for _ in range(900)})
+    w = weighted(spark, pts)
+    spans = [r["span"] for r in kmeans.near_together(w).groupBy(F.spark_partition_id()).agg((F.max("x") - F.min("x")).alias("span")).collect()]
+    assert len(spans) >= len(pts) / 100 and max(spans) < 500
+    runs = [kmeans.Run(str(k), "d", pts[:k], 20, 0.5) for k in (2, 7, 600)]
+    assert {r: o.final for r, o in kmeans.fit(w, runs).items()} == {r: o.final for r, o in kmeans.fit(w, runs, engine="jvm").items()}
