@@ -93,3 +93,18 @@ def test_vector_reasons(spark):
     )
     reasons = {r["vec_id"]: r["reason"] for r in vectors.classify(df).collect()}
     assert reasons == {1: None, 2: "null", 3: "length", 4: "null_element", 5: "nan", 6: "nan", 7: None}
+
+
+def test_valid_lines_are_those_without_a_reason(spark, monkeypatch):
+    """The short way to valid lines agrees with the full rules, also where lines are dealt out.
+
+    The lines are made up for the test."""
+    fields = ["", "1", "+1", "-07", " 1", "1 ", "1\n", "1\r", "x", "1.0", "2147483647", "2147483648", "-2147483648", "-2147483649"]
+    lines = [f"{a},{b}{rest}" for a in fields for b in fields for rest in ("", "\r", "\r\r", ",", ",a,b\r", "\n")] + [*fields, None]
+    raw = spark.createDataFrame([("f", i // 2, "d", line) for i, line in enumerate(lines)], "file_name string, line_no long, dataset string, line string")
+    expected = points.parse(raw).where("reason is null").select("line", "text", "x", "y").collect()
+    for most in (points.TASK_LINES, 100):
+        monkeypatch.setattr(points, "TASK_LINES", most)
+        found = points.dealt_out(points.valid_lines(raw), raw)
+        assert sorted(found.select("line", "text", "x", "y").collect()) == sorted(expected) and len(expected) > 100
+    assert found.rdd.getNumPartitions() >= len(lines) / 100
