@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from centrum.sources import centroids, cluster_lists, points, vectors
+from centrum.streaming import jobs as streaming
 
 
 def _lines(spark, texts):
@@ -108,3 +109,10 @@ def test_valid_lines_are_those_without_a_reason(spark, monkeypatch):
         found = points.dealt_out(points.valid_lines(raw), raw)
         assert sorted(found.select("line", "text", "x", "y").collect()) == sorted(expected) and len(expected) > 100
     assert found.rdd.getNumPartitions() >= len(lines) / 100
+
+
+def test_arriving_points_are_told_apart_without_their_text(spark):
+    lines = _lines(spark, ["1,2,a long remark", "x,y", "3,4\r"])
+    unique = streaming.unique_points(lines.unionByName(lines))
+    assert "text" not in unique.columns and "line" not in unique.columns
+    assert sorted((r["line_no"], r["x"], r["y"]) for r in unique.collect()) == [(0, 1, 2), (2, 3, 4)]
